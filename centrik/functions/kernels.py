@@ -169,7 +169,8 @@ def weighted_pick_kernel(chosen: Mapping[int, np.ndarray], power: float, group_c
     is -ln(u) / D**power (D = distance to the nearest chosen seed; rows at
     D = 0 cannot win). Each batch emits only its smallest key per run, so the
     candidates that reach the final aggregate are one per run per batch.
-    With `group_col`, run r only considers rows whose group is `groups[r]`.
+    With `group_col`, run r only considers rows whose group is `groups[r]`,
+    and every row's draw is in column `u`.
     """
 
     def fn(batches):
@@ -193,7 +194,8 @@ def weighted_pick_kernel(chosen: Mapping[int, np.ndarray], power: float, group_c
                     diff = x[:, j, None] - seeds[None, :, j]
                     acc += diff * diff
                 d = np.sqrt(acc).min(axis=1)
-                u = batch.column(f"u{r}").to_numpy(zero_copy_only=False)[rows]
+                u_col = "u" if group_col else f"u{r}"
+                u = batch.column(u_col).to_numpy(zero_copy_only=False)[rows]
                 ok = d > 0
                 if not ok.any():
                     continue
