@@ -62,3 +62,21 @@ def assign_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = assemble_features(score_rows(spark, data_dir), FEATURES, "row_id")
     assigned = km.assign(pts, load_centroid_set(spark, data_dir, 7079))
     return assigned.select(F.col("id").alias("row_id"), "cluster", "distance")
+
+
+# Reference SQL (DuckDB): nearest centroid of set 7079 for complete score rows.
+ASSIGN_SCORE_ROWS_SQL = """
+WITH pts AS (
+  SELECT row_id, [x1::DOUBLE, x2::DOUBLE, x3::DOUBLE, x4::DOUBLE] AS f FROM score_rows
+  WHERE x1 IS NOT NULL AND x2 IS NOT NULL AND x3 IS NOT NULL AND x4 IS NOT NULL
+),
+c AS (SELECT cluster, centroid AS c FROM start_centroids WHERE set_id = 7079),
+d AS (
+  SELECT row_id, cluster,
+         sqrt((f[1]-c[1])*(f[1]-c[1]) + (f[2]-c[2])*(f[2]-c[2])
+              + (f[3]-c[3])*(f[3]-c[3]) + (f[4]-c[4])*(f[4]-c[4])) AS distance
+  FROM pts, c
+)
+SELECT row_id, cluster, distance FROM d
+QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY distance, cluster) = 1
+"""

@@ -78,13 +78,7 @@ def merge_feed(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id:
         state = None
     fresh = cx.first_deliveries(batch, MERGED_COLS)
     if state is not None:
-        union = state.unionByName(fresh)
-        rec = F.struct(*[F.col(c) for c in MERGED_COLS])
-        fresh = union.groupBy("conn_id").agg(
-            F.min_by(rec, F.col("first_received_at")).alias("_r"),
-            F.min("first_received_at").alias("first_received_at"),
-            F.sum("deliveries").alias("deliveries"),
-        ).select("conn_id", "first_received_at", "deliveries", *[F.col(f"_r.{c}").alias(c) for c in MERGED_COLS])
+        fresh = cx.earliest_by_key(state.unionByName(fresh), MERGED_COLS)
     number = len(versions) + 1
     target = f"{table_dir}/v{number:06d}"
     fresh.write.mode("errorifexists").parquet(f"{target}/rows")
@@ -176,3 +170,98 @@ def approx_hourly_distinct_connections(spark: SparkSession, data_dir: str, lg_k:
     return c.groupBy("window_start").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("conn_id", lg_k)).alias("approx_connections")
     )
+
+
+# --- reference SQL (DuckDB, tables as views under their names) ----------------------
+
+BINARIZE_CONNECTION_CLASS_SQL = """
+SELECT conn_id, received_at, x42,
+       (CASE WHEN x42 IS NULL THEN NULL WHEN x42 = 'normal.' THEN 1.0 ELSE 0.0 END)::FLOAT AS y
+FROM connections
+"""
+
+_CATEGORY_INDEX = """
+WITH v AS (
+  SELECT 'x2' AS "column", x2 AS value FROM connections WHERE x2 IS NOT NULL
+  UNION ALL SELECT 'x3', x3 FROM connections WHERE x3 IS NOT NULL
+  UNION ALL SELECT 'x4', x4 FROM connections WHERE x4 IS NOT NULL
+),
+counted AS (SELECT "column", value, count(*) AS n FROM v GROUP BY "column", value),
+idx AS (
+  SELECT "column", value, n,
+         (row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value) - 1)::DOUBLE AS "index"
+  FROM counted
+)
+"""
+
+INDEX_CONNECTION_CATEGORIES_SQL = _CATEGORY_INDEX + 'SELECT "column", value, n, "index" FROM idx'
+
+CONNECTION_FEATURE_PREP_SQL = _CATEGORY_INDEX + """
+SELECT c.conn_id, c.received_at,
+       (CASE WHEN c.x42 IS NULL THEN NULL WHEN c.x42 = 'normal.' THEN 1.0 ELSE 0.0 END)::FLOAT AS y,
+       i2."index" AS x2_index, i3."index" AS x3_index, i4."index" AS x4_index
+FROM connections c
+LEFT JOIN idx i2 ON i2."column" = 'x2' AND i2.value = c.x2
+LEFT JOIN idx i3 ON i3."column" = 'x3' AND i3.value = c.x3
+LEFT JOIN idx i4 ON i4."column" = 'x4' AND i4.value = c.x4
+"""
+
+CONNECTION_RECORD_CHECKS_SQL = (
+    "SELECT conn_id, received_at, reason FROM (SELECT conn_id, received_at, CASE WHEN "
+    + " OR ".join(f"x{i} IS NULL" for i in range(1, 43))
+    + " THEN 'missing_field' WHEN x2 NOT IN ('tcp', 'udp', 'icmp') THEN 'bad_protocol' WHEN "
+    + " OR ".join(f"x{i} < 0" for i in [1, *range(5, 25), 32, 33])
+    + " THEN 'negative_count' WHEN "
+    + " OR ".join(f"x{i} < 0 OR x{i} > 1" for i in [*range(25, 32), *range(34, 42)])
+    + " THEN 'rate_out_of_range' WHEN NOT ends_with(x42, '.') THEN 'bad_class' END AS reason"
+    + " FROM connections) WHERE reason IS NOT NULL"
+)
+
+def first_delivery_sql(cols: list[str]) -> str:
+    """A `firsts` CTE: each conn_id's earliest delivery (ties: smallest row, nulls first)."""
+    order = ", ".join(f"{c} NULLS FIRST" for c in cols)
+    return f"""
+WITH ranked AS (
+  SELECT conn_id, received_at AS first_received_at, {", ".join(cols)},
+         count(*) OVER (PARTITION BY conn_id) AS deliveries,
+         row_number() OVER (PARTITION BY conn_id ORDER BY received_at, {order}) AS rn
+  FROM connections
+),
+firsts AS (SELECT * FROM ranked WHERE rn = 1)
+"""
+
+
+CONNECTION_FEED_DEDUPE_SQL = first_delivery_sql(MERGED_COLS) + """
+SELECT conn_id, captured_at, first_received_at, deliveries, x1, x2, x3, x4, x5, x6, x23, x24, x32, x33, x42
+FROM firsts
+"""
+
+CONNECTION_CLASS_BY_SERVICE_SQL = first_delivery_sql(["x3", "x42"]) + """,
+counted AS (SELECT x3 AS service, x42 AS class, count(*) AS n FROM firsts GROUP BY x3, x42)
+SELECT service, class, n, sum(n) OVER (PARTITION BY service) AS service_total,
+       n * 100.0 / sum(n) OVER (PARTITION BY service) AS pct
+FROM counted
+"""
+
+CONNECTION_OUTLIER_RANKING_SQL = first_delivery_sql(["x42", *OUTLIER_COLS]) + """,
+pts AS (
+  SELECT conn_id, x42, [x1::DOUBLE, x5::DOUBLE, x6::DOUBLE, x23::DOUBLE, x24::DOUBLE, x32::DOUBLE, x33::DOUBLE] AS f
+  FROM firsts
+  WHERE x1 IS NOT NULL AND x5 IS NOT NULL AND x6 IS NOT NULL AND x23 IS NOT NULL
+    AND x24 IS NOT NULL AND x32 IS NOT NULL AND x33 IS NOT NULL
+),
+c AS (SELECT cluster, centroid AS c FROM start_centroids WHERE set_id = 7105),
+d AS (
+  SELECT conn_id, x42, cluster,
+         sqrt((f[1]-c[1])*(f[1]-c[1]) + (f[2]-c[2])*(f[2]-c[2]) + (f[3]-c[3])*(f[3]-c[3])
+              + (f[4]-c[4])*(f[4]-c[4]) + (f[5]-c[5])*(f[5]-c[5]) + (f[6]-c[6])*(f[6]-c[6])
+              + (f[7]-c[7])*(f[7]-c[7])) AS distance
+  FROM pts, c
+),
+nearest AS (
+  SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY distance, cluster) = 1
+)
+SELECT (row_number() OVER (ORDER BY distance DESC, conn_id))::INTEGER AS rank, conn_id, cluster, distance, x42
+FROM nearest
+QUALIFY row_number() OVER (ORDER BY distance DESC, conn_id) <= 100
+"""

@@ -346,3 +346,85 @@ def ml_kmeans_label_profile(spark: SparkSession, data_dir: str, seed: int = DEFA
     predictions = model.assign(pts).select(F.col("id").alias("row_uid"), "cluster", "distance", "label")
     stored = spark.read.parquet(write_parquet(predictions, new_run_dir(spark, "ml-kmeans-predictions")))
     return profiles.cluster_label_share(stored)
+
+
+# --- reference SQL (DuckDB, tables as views under their names) ----------------------
+
+_POINTS_AND_SET_7001 = """
+WITH pts AS (
+  SELECT specimen_id, [sepal_length, sepal_width, petal_length, petal_width] AS f, species AS label
+  FROM specimens
+  WHERE sepal_length IS NOT NULL AND sepal_width IS NOT NULL
+    AND petal_length IS NOT NULL AND petal_width IS NOT NULL
+),
+c AS (SELECT cluster, centroid AS c FROM start_centroids WHERE set_id = 7001),
+d AS (
+  SELECT specimen_id, cluster,
+         sqrt((f[1]-c[1])*(f[1]-c[1]) + (f[2]-c[2])*(f[2]-c[2])
+              + (f[3]-c[3])*(f[3]-c[3]) + (f[4]-c[4])*(f[4]-c[4])) AS distance
+  FROM pts, c
+),
+a AS (
+  SELECT p.specimen_id, p.f AS features, p.label, d.cluster, d.distance
+  FROM pts p JOIN d USING (specimen_id)
+  QUALIFY row_number() OVER (PARTITION BY p.specimen_id ORDER BY d.distance, d.cluster) = 1
+),
+stats AS (
+  SELECT cluster, count(*) AS size, sum(distance) AS total_distance, sum(distance) / count(*) AS mean_distance
+  FROM a GROUP BY cluster
+),
+counts AS (SELECT cluster, label, count(*) AS n FROM a GROUP BY cluster, label),
+means AS (
+  SELECT cluster,
+         [sum(features[1]) / count(*), sum(features[2]) / count(*),
+          sum(features[3]) / count(*), sum(features[4]) / count(*)] AS centroid,
+         count(*) AS size
+  FROM a GROUP BY cluster
+)
+"""
+
+ASSEMBLE_SPECIMEN_FEATURES_SQL = _POINTS_AND_SET_7001 + "SELECT specimen_id, f AS features, label FROM pts"
+
+SELECT_SEPAL_PETAL_FEATURES_SQL = """
+SELECT specimen_id,
+       CASE WHEN sepal_length IS NOT NULL AND sepal_width IS NOT NULL THEN [sepal_length, sepal_width] END AS sepal,
+       CASE WHEN petal_length IS NOT NULL AND petal_width IS NOT NULL THEN [petal_length, petal_width] END AS petal,
+       species AS label
+FROM specimens
+"""
+
+CENTROID_DISTANCE_MATRIX_SQL = _POINTS_AND_SET_7001 + "SELECT specimen_id, cluster, distance FROM d"
+
+ASSIGN_NEAREST_CENTROID_SQL = _POINTS_AND_SET_7001 + "SELECT specimen_id, features, label, cluster, distance FROM a"
+
+ATTACH_CLUSTER_MEMBERS_SQL = _POINTS_AND_SET_7001 + "SELECT specimen_id, cluster, distance, features, label FROM a"
+
+UPDATE_CENTROID_MEANS_SQL = _POINTS_AND_SET_7001 + "SELECT cluster, centroid, size FROM means"
+
+CLUSTER_DISTANCE_STATS_SQL = _POINTS_AND_SET_7001 + "SELECT cluster, size, total_distance, mean_distance FROM stats"
+
+INTRA_CLUSTER_SCORE_SQL = _POINTS_AND_SET_7001 + "SELECT sum(mean_distance) AS score FROM stats"
+
+CLUSTER_SIZES_SQL = _POINTS_AND_SET_7001 + "SELECT cluster, size FROM stats"
+
+CLUSTER_LABEL_COUNTS_SQL = _POINTS_AND_SET_7001 + "SELECT cluster, label, n FROM counts"
+
+CLUSTER_LABEL_SHARE_SQL = _POINTS_AND_SET_7001 + """
+SELECT cluster, label, sum(n) OVER (PARTITION BY cluster) AS size, n,
+       n * 100.0 / sum(n) OVER (PARTITION BY cluster) AS pct
+FROM counts
+"""
+
+CENTROID_SHIFT_CHECK_SQL = _POINTS_AND_SET_7001 + """,
+shift AS (
+  SELECT o.cluster,
+         greatest(abs(m.centroid[1] - o.c[1]), abs(m.centroid[2] - o.c[2]),
+                  abs(m.centroid[3] - o.c[3]), abs(m.centroid[4] - o.c[4])) AS shift,
+         (abs(m.centroid[1] - o.c[1]) > 1e-12 * greatest(1.0, abs(o.c[1]))
+          OR abs(m.centroid[2] - o.c[2]) > 1e-12 * greatest(1.0, abs(o.c[2]))
+          OR abs(m.centroid[3] - o.c[3]) > 1e-12 * greatest(1.0, abs(o.c[3]))
+          OR abs(m.centroid[4] - o.c[4]) > 1e-12 * greatest(1.0, abs(o.c[4]))) AS moved
+  FROM c o JOIN means m USING (cluster)
+)
+SELECT cluster, shift, moved, NOT bool_or(moved) OVER () AS converged FROM shift
+"""

@@ -65,17 +65,29 @@ def first_deliveries(conns: DataFrame, cols: list[str] | None = None) -> DataFra
     """One row per conn_id: its earliest delivery's values.
 
     Adds first_received_at and deliveries (input rows with that conn_id,
-    exact copies included). Both aggregates merge partially on the map side,
-    so a conn_id delivered very many times does not load one task.
+    exact copies included). Deliveries tied on received_at are copies by
+    contract; if they differ anyway, the smallest row (nulls first) wins, so
+    the result never depends on partitioning. Both aggregates merge
+    partially on the map side, so a conn_id delivered very many times does
+    not load one task.
     """
     keep = cols if cols is not None else ["captured_at", *FIELD_NAMES]
-    rec = F.struct(*[F.col(c) for c in keep])
-    agg = conns.groupBy("conn_id").agg(
-        F.min_by(rec, F.col("received_at")).alias("_r"),
-        F.min("received_at").alias("first_received_at"),
-        F.count(F.lit(1)).alias("deliveries"),
+    return earliest_by_key(
+        conns.withColumnRenamed("received_at", "first_received_at").withColumn("deliveries", F.lit(1).cast("long")),
+        keep,
+    )
+
+
+def earliest_by_key(parts: DataFrame, cols: list[str]) -> DataFrame:
+    """Merges (conn_id, first_received_at, deliveries, cols...) rows per conn_id."""
+    rec = F.struct(F.col("first_received_at").alias("_t"), *[F.col(c) for c in cols])
+    agg = parts.groupBy("conn_id").agg(F.min(rec).alias("_r"), F.sum("deliveries").alias("deliveries"))
+    return agg.select(
+        "conn_id",
+        F.col("_r._t").alias("first_received_at"),
+        "deliveries",
+        *[F.col(f"_r.{c}").alias(c) for c in cols],
     )
-    return agg.select("conn_id", "first_received_at", "deliveries", *[F.col(f"_r.{c}").alias(c) for c in keep])
 
 
 def record_check_reason() -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from centrik.functions.distance import nearest
 from centrik.operators.features import assemble_features
 from centrik.operators.kmeans import round_aggregates
-from centrik.sources.connections import CONNECTION_SCHEMA, first_deliveries, hour_window
+from centrik.sources.connections import CONNECTION_SCHEMA, earliest_by_key, first_deliveries, hour_window
 from centrik.streaming.batch_log import BatchLog
 
 TRAFFIC_COLS = ["x23", "x24", "x32", "x33"]
@@ -78,16 +78,9 @@ def stream_dedupe(spark: SparkSession, source_dir: str, state_dir: str, files_pe
 
 
 def merge_first_deliveries(parts: DataFrame, cols: list[str]) -> DataFrame:
-    rec = F.struct(*[F.col(c) for c in cols])
-    merged = parts.groupBy("conn_id").agg(
-        F.min_by(rec, F.col("first_received_at")).alias("_r"),
-        F.min("first_received_at").alias("first_received_at"),
-        F.sum("deliveries").alias("deliveries"),
-    )
-    return merged.select(
-        "conn_id", *[F.col(f"_r.{c}").alias(c) for c in cols[:1]], "first_received_at", "deliveries",
-        *[F.col(f"_r.{c}").alias(c) for c in cols[1:]],
-    )
+    """Per conn_id: earliest delivery over all logged batches, deliveries summed."""
+    merged = earliest_by_key(parts, cols)
+    return merged.select("conn_id", cols[0], "first_received_at", "deliveries", *cols[1:])
 
 
 # --- hourly counts --------------------------------------------------------------------------------
@@ -248,3 +241,63 @@ def stream_minibatch_kmeans(
             [(-1, int(c), list(v), 0) for c, v in sorted(seeds.items())], CENTROID_STATE_SCHEMA
         )
     return spark.read.schema(CENTROID_STATE_SCHEMA).parquet(paths[-1])
+
+
+# --- reference SQL for the final results (DuckDB, tables as views) ------------------
+
+STREAM_CONNECTION_DEDUPE_SQL = """
+WITH ranked AS (
+  SELECT conn_id, captured_at, received_at, x3, x42,
+         count(*) OVER (PARTITION BY conn_id) AS deliveries,
+         row_number() OVER (PARTITION BY conn_id
+                            ORDER BY received_at, captured_at NULLS FIRST, x3 NULLS FIRST, x42 NULLS FIRST) AS rn
+  FROM connections
+)
+SELECT conn_id, captured_at, received_at AS first_received_at, deliveries, x3, x42 FROM ranked WHERE rn = 1
+"""
+
+STREAM_SERVICE_COUNTS_HOURLY_SQL = """
+SELECT to_timestamp(floor(epoch(captured_at) / 3600) * 3600) AS window_start, x3 AS service,
+       count(DISTINCT conn_id) AS connections, count(*) AS deliveries
+FROM connections GROUP BY ALL
+"""
+
+STREAM_LATE_ARRIVALS_SQL = """
+WITH ranked AS (
+  SELECT conn_id, captured_at, received_at AS first_received_at,
+         count(*) OVER (PARTITION BY conn_id) AS deliveries,
+         row_number() OVER (PARTITION BY conn_id ORDER BY received_at, captured_at NULLS FIRST) AS rn
+  FROM connections
+),
+firsts AS (SELECT * FROM ranked WHERE rn = 1)
+SELECT to_timestamp(floor(epoch(captured_at) / 3600) * 3600) AS window_start, count(*) AS connections,
+       sum(CASE WHEN epoch_us(first_received_at) - epoch_us(captured_at) > 3600000000 THEN 1 ELSE 0 END) AS late,
+       sum(CASE WHEN deliveries > 1 THEN 1 ELSE 0 END) AS redelivered
+FROM firsts GROUP BY ALL
+"""
+
+_TRAFFIC_NEAREST = """
+WITH firsts AS (
+  SELECT conn_id, min(received_at) AS first_received_at, arg_min(captured_at, received_at) AS captured_at,
+         [arg_min(x23, received_at)::DOUBLE, arg_min(x24, received_at)::DOUBLE,
+          arg_min(x32, received_at)::DOUBLE, arg_min(x33, received_at)::DOUBLE] AS f
+  FROM connections
+  WHERE x23 IS NOT NULL AND x24 IS NOT NULL AND x32 IS NOT NULL AND x33 IS NOT NULL
+  GROUP BY conn_id
+),
+c AS (SELECT cluster, centroid AS c FROM start_centroids WHERE set_id = 7092),
+nearest AS (
+  SELECT conn_id, first_received_at, captured_at, cluster,
+         sqrt((f[1]-c[1])*(f[1]-c[1]) + (f[2]-c[2])*(f[2]-c[2])
+              + (f[3]-c[3])*(f[3]-c[3]) + (f[4]-c[4])*(f[4]-c[4])) AS distance
+  FROM firsts, c
+  QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY distance, cluster) = 1
+)
+"""
+
+STREAM_CONNECTION_SCORING_SQL = _TRAFFIC_NEAREST + "SELECT conn_id, first_received_at, cluster, distance FROM nearest"
+
+STREAM_CONNECTION_CLUSTER_COUNTS_SQL = _TRAFFIC_NEAREST + """
+SELECT to_timestamp(floor(epoch(captured_at) / 3600) * 3600) AS window_start, cluster, count(*) AS n
+FROM nearest GROUP BY ALL
+"""
