@@ -58,6 +58,14 @@ def features_matrix(col: pa.Array, rows: np.ndarray | None = None, dim: int | No
     return values[idx]
 
 
+def group_rows(values: np.ndarray) -> dict:
+    """{group value: row positions} in one sort, whatever the number of groups."""
+    order = np.argsort(values, kind="stable")
+    uniq, starts = np.unique(values[order], return_index=True)
+    bounds = list(starts[1:]) + [len(values)]
+    return {u: order[a:b] for u, a, b in zip(uniq.tolist(), starts.tolist(), bounds)}
+
+
 def nearest_np(x: np.ndarray, ids: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(position of nearest centroid, distance) for every row of x."""
     acc = np.zeros((x.shape[0], c.shape[0]))
@@ -128,11 +136,10 @@ def grouped_round_kernel(group_col: str, packed: Mapping[str, tuple[int, np.ndar
             groups = batch.column(group_col).to_numpy(zero_copy_only=False)
             feats = batch.column("features")
             cols = [[], [], [], [], []]
-            for g in np.unique(groups):
+            for g, rows in group_rows(groups).items():
                 if g not in packed:
                     continue
                 run, ids, c = packed[g]
-                rows = np.nonzero(groups == g)[0]
                 x = features_matrix(feats, rows, c.shape[1])
                 pos, dist = nearest_np(x, ids, c)
                 for acc, part in zip(cols, _partials(run, ids, pos, dist, x)):
@@ -181,10 +188,11 @@ def weighted_pick_kernel(chosen: Mapping[int, np.ndarray], power: float, group_c
             feats = batch.column("features")
             gvals = batch.column(group_col).to_numpy(zero_copy_only=False) if group_col else None
             out = [[], [], [], []]
+            by_group = group_rows(gvals) if gvals is not None else None
             for r, seeds in chosen.items():
-                if gvals is not None:
-                    rows = np.nonzero(gvals == groups[r])[0]
-                    if len(rows) == 0:
+                if by_group is not None:
+                    rows = by_group.get(groups[r])
+                    if rows is None:
                         continue
                 else:
                     rows = np.arange(batch.num_rows)
