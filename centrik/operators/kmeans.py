@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from centrik.functions import kernels
 from centrik.functions.distance import distance_to, nearest
+from centrik.session import spread
 
 DEFAULT_TOL = 1e-12
 
@@ -244,18 +245,27 @@ def history_frame(spark: SparkSession, fit: KMeansFit) -> DataFrame:
 # built as column expressions; above it the NumPy kernel is used, because the
 # generated code would exceed the JVM method size limit and stop compiling.
 EXPRESSION_TERMS_LIMIT = 48
+# Column expressions carry the centroids as literals, so every round compiles
+# new code (about a second); the kernel pays per row instead (Arrow transfer).
+# Below this many points per round the kernel is the cheaper path.
+EXPRESSION_MIN_ROWS = 5_000_000
 
 
 def round_aggregates(
-    points: DataFrame, runs: Mapping[Hashable, Mapping[int, Sequence[float]]], dim: int
+    points: DataFrame,
+    runs: Mapping[Hashable, Mapping[int, Sequence[float]]],
+    dim: int,
+    rows: int | None = None,
 ) -> dict[Hashable, dict[int, tuple[int, float, list[float]]]]:
     """One pass: for every run, {cluster: (size, total distance, coordinate sums)}.
 
     Runs are numbered in the plan by position; only k rows per run come back.
+    `rows` (the number of points, when known) picks the cheaper path.
     """
     keys = list(runs)
     terms = sum(len(c) for c in runs.values()) * dim
-    if terms > EXPRESSION_TERMS_LIMIT:
+    small = rows is not None and rows < EXPRESSION_MIN_ROWS
+    if terms > EXPRESSION_TERMS_LIMIT or small:
         return _round_aggregates_kernel(points, runs, dim)
     f = F.col("features")
     if len(keys) == 1:
@@ -379,13 +389,14 @@ def fit_many(
             return False
         return max_iter is None or f.iterations < max_iter
 
-    cached = points.select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points.select("features")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        n_rows = cached.count()
         while True:
             live = [k for k in fits if active(k)]
             if not live:
                 break
-            aggs = round_aggregates(cached, {k: current[k] for k in live}, dim)
+            aggs = round_aggregates(cached, {k: current[k] for k in live}, dim, n_rows)
             for k in live:
                 if not aggs[k]:
                     raise ValueError("no points to cluster")

@@ -28,9 +28,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from centrik.session import checkpoint_root, spread
+
 # Characters stripped from both ends of every field.
 STRIP_CHARS = " \t\r\n"
-_STRIP_RE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 # Finite decimal number: optional sign, digits with optional fraction, optional exponent.
 NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Spellings of non-finite values (compared case-insensitively).
@@ -42,7 +43,7 @@ LINES_PER_BLOCK = 1 << 16
 
 
 def strip_field(c: Column) -> Column:
-    return F.regexp_replace(c, _STRIP_RE, "")
+    return F.btrim(c, F.lit(STRIP_CHARS))
 
 
 def dataset_of(file_name: Column) -> Column:
@@ -63,48 +64,65 @@ def is_non_finite(t: Column) -> Column:
     return F.lower(t).rlike(NON_FINITE_RE)
 
 
-def parse_fields(line: Column) -> dict[str, Column]:
-    """Column expressions describing one line.
+def parse_lines(lines: DataFrame, col: str = "line") -> DataFrame:
+    """Adds label, n_features, parse_reason and features to every line.
 
-    Returns label, the feature count, the first reason the features fail (or
-    null), and features (array<double>, null when any feature fails).
+    Staged projections: fields are split and stripped once, every token is
+    classified once (number, non-finite spelling, or other), and only lines
+    whose tokens are all numbers are cast.
     """
-    fields = F.split(line, ",", -1)
-    n_fields = F.size(fields)
-    label = strip_field(F.element_at(fields, -1))
-    raw = F.slice(fields, 1, F.greatest(n_fields - 1, F.lit(0)))
-    toks = F.transform(raw, strip_field)
-    values = F.transform(toks, lambda t: F.when(is_number(t), t.cast("double")))
-    huge = F.exists(values, lambda v: F.isnan(v) | (F.abs(v) == F.lit(float("inf"))))
-    reason = (
-        F.when(n_fields < 2, F.lit("featureless"))
-        .when(F.exists(toks, lambda t: ~is_number(t) & ~is_non_finite(t)), F.lit("not_a_number"))
-        .when(F.exists(toks, is_non_finite) | huge, F.lit("not_finite"))
+    staged = lines.withColumn("_fields", F.split(F.col(col), ",", -1))
+    n_fields = F.size("_fields")
+    staged = staged.select(
+        "*",
+        strip_field(F.element_at("_fields", -1)).alias("label"),
+        (n_fields - 1).alias("n_features"),
+        F.transform(F.slice("_fields", 1, F.greatest(n_fields - 1, F.lit(0))), strip_field).alias("_toks"),
+    )
+    token_class = F.transform(
+        "_toks",
+        lambda t: F.when(is_number(t), F.lit(0)).when(is_non_finite(t), F.lit(1)).otherwise(F.lit(2)),
+    )
+    staged = staged.withColumn("_cls", F.when(F.col("n_features") >= 1, token_class))
+    first = (
+        F.when(F.col("n_features") < 1, F.lit("featureless"))
+        .when(F.array_contains("_cls", 2), F.lit("not_a_number"))
+        .when(F.array_contains("_cls", 1), F.lit("not_finite"))
+    )
+    staged = staged.withColumn("_first", first)
+    values = F.when(
+        F.col("_first").isNull() & F.col("_toks").isNotNull(),
+        F.transform("_toks", lambda t: t.cast("double")),
+    )
+    staged = staged.withColumn("_values", values)
+    overflow = F.exists("_values", lambda v: F.abs(v) == F.lit(float("inf")))
+    reason = F.when(F.col("_first").isNotNull(), F.col("_first")).when(overflow, F.lit("not_finite"))
+    staged = staged.withColumn("parse_reason", reason)
+    return staged.select(
+        *lines.columns,
+        "label",
+        "n_features",
+        "parse_reason",
+        F.when(F.col("parse_reason").isNull(), F.col("_values")).alias("features"),
     )
-    features = F.when(reason.isNull(), values)
-    return {
-        "label": label,
-        "n_features": n_fields - 1,
-        "parse_reason": reason,
-        "features": features,
-    }
-
-
-def parse_lines(lines: DataFrame, col: str = "line") -> DataFrame:
-    """Adds label, n_features, parse_reason and features to every line."""
-    parts = parse_fields(F.col(col))
-    return lines.select("*", *[c.alias(n) for n, c in parts.items()])
 
 
 def dataset_dimensions(parsed: DataFrame, group_col: str = "dataset") -> DataFrame:
-    """(group, dim): most common feature count among parsing lines, ties smaller."""
+    """(group, dim): most common feature count among parsing lines, ties smaller.
+
+    Count and feature count are packed into one long (count in the high bits,
+    the complement of the feature count in the low 24 bits), so the mode is a
+    plain max that aggregates partially on the map side.
+    """
     counts = (
         parsed.where(F.col("features").isNotNull())
         .groupBy(group_col, "n_features")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    best = counts.groupBy(group_col).agg(F.max(F.struct(F.col("n"), -F.col("n_features"))).alias("b"))
-    return best.select(group_col, (-F.col("b.col2")).cast("int").alias("dim"))
+    low = F.lit((1 << 24) - 1)
+    packed = F.shiftleft(F.col("n").cast("long"), 24) + (low - F.col("n_features").cast("long"))
+    best = counts.groupBy(group_col).agg(F.max(packed).alias("b"))
+    return best.select(group_col, (low - F.col("b").bitwiseAND(low)).cast("int").alias("dim"))
 
 
 def consecutive_index(
@@ -142,14 +160,13 @@ def classify_lines(lines: DataFrame, dataset_col: Column | None = None) -> DataF
     valid line and for a skipped (null or empty) line.
     """
     ds = dataset_col if dataset_col is not None else dataset_of(F.col("file_name"))
-    staged = lines.withColumn("dataset", ds).withColumn(
+    staged = spread(lines).withColumn("dataset", ds).withColumn(
         "skipped", F.col("line").isNull() | (F.col("line") == F.lit(""))
     )
-    parts = parse_fields(F.col("line"))
-    parsed = staged.select(
-        "*",
-        *[F.when(~F.col("skipped"), c).alias(n) for n, c in parts.items()],
-    )
+    # parsed once and written to the checkpoint folder: the dimension
+    # aggregate, the validity join and the numbering all read it
+    checkpoint_root(staged.sparkSession)
+    parsed = parse_lines(staged).checkpoint(eager=True)
     dims = dataset_dimensions(parsed.where(~F.col("skipped")))
     joined = parsed.join(dims, "dataset", "left")
     reason = F.when(~F.col("skipped"), F.coalesce(
