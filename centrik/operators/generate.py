@@ -171,3 +171,51 @@ def noisy_points(specs: DataFrame) -> DataFrame:
         "spec_id", (F.col("n_points") + F.col("noise_index")).alias("point_index"), "features", "label"
     )
     return clusters.unionByName(noise)
+
+
+def balanced_points(specs: DataFrame, centre_std: float = 10.0, noise_std: float = 10.0) -> DataFrame:
+    """Equal-size clusters around zero-mean Gaussian centres, plus Gaussian noise.
+
+    Per spec: k centres with coordinates N(0, centre_std^2); floor(n_points / k)
+    points per cluster (point_index div size is the cluster), each
+    centre + std * z; then round(noise_ratio * n_points) noise points with
+    coordinates N(0, noise_std^2), labelled k.
+    """
+    per = F.floor(F.col("n_points") / F.col("n_clusters")).cast("long")
+    sized = specs.withColumn("_per", per).withColumn("_cluster_rows", F.col("_per") * F.col("n_clusters"))
+    n = F.col("_cluster_rows")
+    rows = index_rows(
+        sized.select("spec_id", "seed", "dim", "std", "n_clusters", "_per", "_cluster_rows"),
+        n,
+        "point_index",
+        chunk_count(sized, n),
+    )
+    cluster = (F.col("point_index") / F.col("_per")).cast("long")
+    centre = F.transform(
+        F.sequence(F.lit(0), F.col("dim") - 1),
+        lambda j: F.lit(centre_std) * normal(F.col("seed"), "balanced-centre", cluster, j),
+    )
+    z = normal_vector(F.col("seed"), F.col("point_index"), F.col("dim"))
+    clusters = rows.select(
+        "spec_id",
+        "point_index",
+        F.zip_with(centre, z, lambda m, e: m + F.col("std") * e).alias("features"),
+        cluster.cast("string").alias("label"),
+    )
+    noise_n = noise_count()
+    noise_rows = index_rows(
+        sized.select("spec_id", "seed", "dim", "n_points", "n_clusters", "noise_ratio", "_cluster_rows"),
+        noise_n,
+        "noise_index",
+        chunk_count(sized, noise_n),
+    )
+    noise = noise_rows.select(
+        "spec_id",
+        (F.col("_cluster_rows") + F.col("noise_index")).alias("point_index"),
+        F.transform(
+            F.sequence(F.lit(0), F.col("dim") - 1),
+            lambda j: F.lit(noise_std) * normal(F.col("seed"), "balanced-noise", F.col("noise_index"), j),
+        ).alias("features"),
+        F.col("n_clusters").cast("string").alias("label"),
+    )
+    return clusters.unionByName(noise)

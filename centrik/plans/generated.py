@@ -39,6 +39,11 @@ def grid_noise_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return gen.noise_points(noisy).select("spec_id", "noise_index", "features", "label")
 
 
+def balanced_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-size clusters with Gaussian centres and noise for every valid spec."""
+    return gen.balanced_points(gen.valid_specs(specs(spark, data_dir)))
+
+
 def write_spec_folders(points: DataFrame, spec_names: DataFrame, path: str) -> str:
     """Writes `v1,...,vd,label` lines, one folder per spec (named by the spec).
 

@@ -125,3 +125,12 @@ def test_restart_runs_equal_single_fits(spark, sf001):
         alone = km.fit_kmeans(pts, seed_random(pts, 3, run_seed(8, r)), 20)
         assert fit.iterations == alone.iterations
         assert fit.score == pytest.approx(alone.score, rel=1e-12)
+
+
+def test_balanced_clusters_have_equal_sizes(spark):
+    s = specs(spark, [(13, "b", 103, 4, 2, 1.0, 2.0, 31)])
+    rows = gen.balanced_points(s).collect()
+    labels = [r["label"] for r in rows]
+    assert len(rows) == 100 + 206
+    assert all(labels.count(str(c)) == 25 for c in range(4)) and labels.count("4") == 206
+    assert sorted(r["point_index"] for r in rows) == list(range(306))
