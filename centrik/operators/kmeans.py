@@ -314,25 +314,48 @@ def _round_aggregates_kernel(points: DataFrame, runs, dim: int):
     return _collect_partials(partials, keys, lambda _k: dim)
 
 
+# Most centroid coordinates shipped to the tasks in one pass (32 MB of
+# doubles); more groups than that are handled in several passes.
+MAX_PASS_VALUES = 4_000_000
+
+
+def payload_batches(groups: list, size_of, limit: int = MAX_PASS_VALUES) -> list[list]:
+    """Splits groups into consecutive batches whose summed size stays under `limit`."""
+    out: list[list] = [[]]
+    used = 0
+    for g in groups:
+        n = size_of(g)
+        if out[-1] and used + n > limit:
+            out.append([])
+            used = 0
+        out[-1].append(g)
+        used += n
+    return [b for b in out if b]
+
+
 def grouped_round_aggregates(
     points: DataFrame, group_col: str, runs: Mapping[str, Mapping[int, Sequence[float]]]
 ) -> dict[str, dict[int, tuple[int, float, list[float]]]]:
     """One pass for many groups, each with its own centroid set and dimension.
 
     Only rows of the listed groups are read (the filter reaches the scan and,
-    for a table partitioned by group, prunes whole folders).
+    for a table partitioned by group, prunes whole folders). The centroid
+    sets travel with the task; when they add up to more than MAX_PASS_VALUES
+    coordinates the groups are split over several passes.
     """
     keys = list(runs)
-    packed = {}
-    dims = {}
-    for i, g in enumerate(keys):
-        (ids, c), = kernels.pack_runs({g: runs[g]})
-        packed[g] = (i, ids, c)
-        dims[g] = c.shape[1]
-    fn = kernels.grouped_round_kernel(group_col, packed)
-    live = points.where(F.col(group_col).isin(keys)).select(group_col, "features")
-    partials = live.mapInArrow(fn, kernels.PARTIAL_SCHEMA)
-    return _collect_partials(partials, keys, lambda k: dims[k])
+    dims = {g: centroid_dim(runs[g]) for g in keys}
+    out: dict = {}
+    for batch in payload_batches(keys, lambda g: len(runs[g]) * dims[g]):
+        packed = {}
+        for i, g in enumerate(batch):
+            (ids, c), = kernels.pack_runs({g: runs[g]})
+            packed[g] = (i, ids, c)
+        fn = kernels.grouped_round_kernel(group_col, packed)
+        live = points.where(F.col(group_col).isin(batch)).select(group_col, "features")
+        partials = live.mapInArrow(fn, kernels.PARTIAL_SCHEMA)
+        out.update(_collect_partials(partials, batch, lambda k: dims[k]))
+    return out
 
 
 def _advance(fit: KMeansFit, current: Centroids, aggs, iteration: int, tol: float) -> Centroids:
