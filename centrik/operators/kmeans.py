@@ -249,6 +249,9 @@ EXPRESSION_TERMS_LIMIT = 48
 # new code (about a second); the kernel pays per row instead (Arrow transfer).
 # Below this many points per round the kernel is the cheaper path.
 EXPRESSION_MIN_ROWS = 5_000_000
+# Cached points are spread over all cores only from this size on; below it
+# one task per round is faster than the scheduling of many.
+SPREAD_MIN_ROWS = 1_000_000
 
 
 def round_aggregates(
@@ -412,9 +415,16 @@ def fit_many(
             return False
         return max_iter is None or f.iterations < max_iter
 
-    cached = spread(points.select("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = points.select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_rows = cached.count()
+        if n_rows >= SPREAD_MIN_ROWS:
+            wide = spread(cached)
+            if wide is not cached:
+                wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
+                wide.count()
+                cached.unpersist()
+                cached = wide
         while True:
             live = [k for k in fits if active(k)]
             if not live:
