@@ -67,7 +67,11 @@ def index_rows(specs: DataFrame, count: Column, name: str, partitions: int) -> D
         "_chunk",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / F.lit(CHUNK_ROWS)).cast("long"))),
     )
-    spread = chunks.repartition(max(1, partitions), "spec_id", "_chunk")
+    # range partitioning of the small chunk table keeps every task's chunks
+    # contiguous and in order, so the rows come out in (spec, index) order
+    spread = chunks.repartitionByRange(max(1, partitions), "spec_id", "_chunk").sortWithinPartitions(
+        "spec_id", "_chunk"
+    )
     lo = F.col("_chunk") * F.lit(CHUNK_ROWS)
     hi = F.least(F.col("_n"), lo + F.lit(CHUNK_ROWS)) - 1
     return spread.withColumn(name, F.explode(F.sequence(lo, hi))).drop("_chunk", "_n")
@@ -79,6 +83,16 @@ def chunk_count(specs: DataFrame, count: Column) -> int:
     return int(row[0] or 0)
 
 
+# Centre tables up to this many coordinates (80 MB of doubles) are broadcast.
+BROADCAST_CENTRE_VALUES = 10_000_000
+
+
+def centre_values(specs: DataFrame) -> int:
+    """Coordinates in all centres of the specs: sum of n_clusters * dim."""
+    row = specs.select(F.sum(F.col("n_clusters").cast("long") * F.col("dim"))).collect()[0]
+    return int(row[0] or 0)
+
+
 def normal_vector(seed: Column, index: Column, dim: Column) -> Column:
     """dim independent standard normals for one row."""
     return F.transform(F.sequence(F.lit(0), dim - 1), lambda j: normal(seed, "z", index, j))
@@ -108,6 +122,8 @@ def gaussian_points(specs: DataFrame, partitions: int | None = None) -> DataFram
         normal_vector(F.col("seed"), F.col("point_index"), F.col("dim")).alias("z"),
     )
     centres = grid_centres(specs)
+    if centre_values(specs) <= BROADCAST_CENTRE_VALUES:
+        centres = F.broadcast(centres)
     joined = drawn.join(centres, ["spec_id", "cluster"], "inner")
     features = F.zip_with("centre", "z", lambda m, z: m + F.col("std") * z)
     return joined.select(

@@ -47,17 +47,16 @@ def balanced_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_spec_folders(points: DataFrame, spec_names: DataFrame, path: str) -> str:
     """Writes `v1,...,vd,label` lines, one folder per spec (named by the spec).
 
-    Points are range-partitioned on (spec, point_index) and sorted within
-    each task, so part files follow point order. Fails if `path` exists.
+    Generated rows already arrive in (spec, point_index) order, each task
+    holding a contiguous run; sorting within the task keeps it, so the part
+    files of a folder follow point order. Fails if `path` exists.
     """
     spark = points.sparkSession
     if path_exists(spark, path):
         raise FileExistsError(f"target folder already exists: {path}")
     named = points.join(spec_names, "spec_id", "inner")
-    lines = (
-        named.repartitionByRange("name", "point_index")
-        .sortWithinPartitions("name", "point_index")
-        .select("name", format_point_lines(named).alias("value"))
+    lines = named.sortWithinPartitions("name", "point_index").select(
+        "name", format_point_lines(named).alias("value")
     )
     lines.write.mode("errorifexists").partitionBy("name").text(path)
     return path

@@ -51,9 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             "(for example an object-store or HDFS path) before running jobs"
         )
     root = tempfile.mkdtemp(prefix="centrik-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

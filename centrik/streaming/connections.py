@@ -19,11 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from centrik.functions import kernels
 from centrik.functions.distance import nearest
 from centrik.operators.features import assemble_features
 from centrik.operators.kmeans import round_aggregates
@@ -152,18 +152,6 @@ def stream_cluster_counts(
 SCORED_SCHEMA = "conn_id long, first_received_at timestamp, cluster int, distance double"
 
 
-def _emit_first(key, pdfs, state):
-    """Emits a connection's earliest delivery the first time it is seen."""
-    if state.exists:
-        for _ in pdfs:
-            pass
-        return
-    frame = pd.concat(list(pdfs), ignore_index=True)
-    first = frame.sort_values(["first_received_at"], kind="stable").head(1)
-    state.update((True,))
-    yield first[["conn_id", "first_received_at", "cluster", "distance"]]
-
-
 def stream_scoring(
     spark: SparkSession, source_dir: str, state_dir: str, centroids: dict, files_per_batch: int = 1
 ) -> DataFrame:
@@ -181,7 +169,7 @@ def stream_scoring(
         a["distance"].alias("distance"),
     )
     once = scored.groupBy("conn_id").applyInPandasWithState(
-        _emit_first, SCORED_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+        kernels.emit_first_delivery, SCORED_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
     )
     out = f"{state_dir}/scored"
     q = (
