@@ -257,3 +257,24 @@ def read_point_folder(spark: SparkSession, path: str, schema: str | None = None)
 def format_point_lines(points: DataFrame) -> Column:
     """`v1,...,vd,label` text for every point (shortest round-trip doubles)."""
     return F.concat_ws(",", F.col("features").cast("array<string>"), F.col("label"))
+
+
+class MalformedPointFile(ValueError):
+    """Raised by a strict read when some non-blank line cannot become a point."""
+
+
+def read_points(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """Points (id, features, label) from a folder of headerless point files.
+
+    Blank lines are skipped and ids run 0..n-1 in file order. With `strict`,
+    any malformed, ragged, featureless or non-finite line fails the read with
+    its reason; otherwise such lines are left out.
+    """
+    lines = read_point_folder(spark, path)
+    classified = classify_lines(lines, dataset_col=F.lit(path))
+    if strict:
+        bad = rejected_lines(classified).select("line_no", "line", "reason").limit(5).collect()
+        if bad:
+            detail = "; ".join(f"line {r['line_no']}: {r['reason']} ({r['line']!r})" for r in bad)
+            raise MalformedPointFile(f"{path}: {detail}")
+    return valid_points(classified).select(F.col("point_index").alias("id"), "features", "label")

@@ -95,3 +95,28 @@ def test_write_then_read_round_trip(spark, lines):
     assert a == b
     with pytest.raises(FileExistsError):
         write_points(points, target)
+
+
+def _write(folder, name, text):
+    with open(os.path.join(folder, name), "w") as fh:
+        fh.write(text)
+
+
+def test_read_points_from_text_files(spark):
+    folder = tempfile.mkdtemp(prefix="centrik-points-")
+    _write(folder, "part-00000", "1,2,a\n\n3,4,b\n")
+    _write(folder, "part-00001", "5,6,c\n")
+    rows = pf.read_points(spark, folder).orderBy("id").collect()
+    assert [(r["id"], r["features"], r["label"]) for r in rows] == [
+        (0, [1.0, 2.0], "a"),
+        (1, [3.0, 4.0], "b"),
+        (2, [5.0, 6.0], "c"),
+    ]
+
+
+@pytest.mark.parametrize("bad", ["1,x,a", "1,,a", "nan,1,a", "   ", "1,2,3,a"])
+def test_strict_read_fails_on_bad_rows(spark, bad):
+    folder = tempfile.mkdtemp(prefix="centrik-points-")
+    _write(folder, "part-00000", f"1,2,a\n3,4,b\n{bad}\n")
+    with pytest.raises(pf.MalformedPointFile):
+        pf.read_points(spark, folder)
