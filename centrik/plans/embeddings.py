@@ -28,3 +28,42 @@ def embedding_cluster_stats(spark: SparkSession, data_dir: str, k: int = 10, max
     last = fit.last
     rows = [(c, last.size[c], last.total[c], last.mean_distance(c)) for c in sorted(last.size)]
     return spark.createDataFrame(rows, "cluster int, size bigint, total_distance double, mean_distance double")
+
+
+def _round_sql(n: int) -> str:
+    """Round n: assign with centroids c{n-1}, then move them to member means as c{n}."""
+    return f"""
+a{n} AS (
+  SELECT p.vec_id, p.f, c.cluster, list_distance(p.f, c.c) AS d
+  FROM pts p, c{n - 1} c
+  QUALIFY row_number() OVER (PARTITION BY p.vec_id ORDER BY d, c.cluster) = 1
+),
+c{n} AS (
+  SELECT cluster, list(m ORDER BY i) AS c FROM (
+    SELECT cluster, i, sum(f[i]) / count(*) AS m
+    FROM a{n}, range(1, (SELECT n FROM common) + 1) t(i)
+    GROUP BY cluster, i
+  ) GROUP BY cluster
+)"""
+
+
+# Reference SQL (DuckDB): three unrolled rounds from the ten lowest-id vectors,
+# then size and tightness of each cluster in the last round. (A fit that
+# converges earlier repeats the same assignment in the remaining rounds.)
+EMBEDDING_CLUSTER_STATS_SQL = f"""
+WITH raw AS (
+  SELECT vec_id, embedding::DOUBLE[] AS f FROM embeddings
+  WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL)) = 0
+),
+common AS (SELECT len(f) AS n FROM raw GROUP BY len(f) ORDER BY count(*) DESC, len(f) LIMIT 1),
+pts AS (SELECT vec_id, f FROM raw WHERE len(f) = (SELECT n FROM common)),
+c0 AS (
+  SELECT (row_number() OVER (ORDER BY vec_id) - 1)::INTEGER AS cluster, f AS c
+  FROM pts ORDER BY vec_id LIMIT 10
+),
+{_round_sql(1)},
+{_round_sql(2)},
+{_round_sql(3)}
+SELECT cluster, count(*) AS size, sum(d) AS total_distance, sum(d) / count(*) AS mean_distance
+FROM a3 GROUP BY cluster
+"""

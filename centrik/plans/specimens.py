@@ -20,6 +20,7 @@ from centrik.operators.fit_state import load_fit, save_round
 from centrik.operators.models import fit_ml_kmeans
 from centrik.operators.seeding import seed_random, seed_weighted, seeds_frame
 from centrik.operators.studies import chained_rounds, cluster_count_sweep, restart_study
+from centrik.plans import fit_reference
 from centrik.session import new_run_dir
 from centrik.sources.centroids import load_centroid_set
 from centrik.sources.tables import read_table
@@ -428,3 +429,23 @@ shift AS (
 )
 SELECT cluster, shift, moved, NOT bool_or(moved) OVER () AS converged FROM shift
 """
+
+KMEANS_FIT_SUPPLIED_SEEDS_SQL = fit_reference.fit_summary_sql(
+    fit_reference.specimen_points_sql(MEASUREMENTS), fit_reference.centroid_set_sql(7014), 4, 20
+)
+
+KMEANS_SCORE_HISTORY_SQL = fit_reference.fit_history_sql(
+    fit_reference.specimen_points_sql(MEASUREMENTS), fit_reference.centroid_set_sql(7001), 4, 20
+)
+
+SPECIMEN_SEPAL_CLUSTERS_SQL = fit_reference.fit_summary_sql(
+    fit_reference.specimen_points_sql(["sepal_length", "sepal_width"]), fit_reference.centroid_set_sql(7027), 2, 20
+)
+
+SPECIMEN_PETAL_CLUSTERS_SQL = fit_reference.fit_summary_sql(
+    fit_reference.specimen_points_sql(["petal_length", "petal_width"]), fit_reference.centroid_set_sql(7040), 2, 20
+)
+
+RESUME_KMEANS_FIT_SQL = fit_reference.fit_summary_sql(
+    fit_reference.specimen_points_sql(MEASUREMENTS), fit_reference.centroid_set_sql(7001), 4, 20
+)
