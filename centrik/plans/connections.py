@@ -10,6 +10,7 @@ from centrik.operators import kmeans as km
 from centrik.operators import profiles
 from centrik.operators.categories import category_index_table, with_category_indexes
 from centrik.operators.features import assemble_features, binarize
+from centrik.plans import fit_reference
 from centrik.session import list_dirs, new_run_dir, path_exists
 from centrik.sources import connections as cx
 from centrik.sources.centroids import load_centroid_set
@@ -265,3 +266,15 @@ SELECT (row_number() OVER (ORDER BY distance DESC, conn_id))::INTEGER AS rank, c
 FROM nearest
 QUALIFY row_number() OVER (ORDER BY distance DESC, conn_id) <= 100
 """
+
+
+# Reference SQL (DuckDB): first deliveries, the set-7092 fit unrolled, class mix per cluster.
+CONNECTION_TRAFFIC_CLUSTERS_SQL = fit_reference.fit_label_share_sql(
+    first_delivery_sql(["x42", *TRAFFIC_COLS]).strip()[len("WITH "):]
+    + ", pts AS (SELECT conn_id AS id, [x23::DOUBLE, x24::DOUBLE, x32::DOUBLE, x33::DOUBLE] AS f, x42 AS label"
+    " FROM firsts WHERE x23 IS NOT NULL AND x24 IS NOT NULL AND x32 IS NOT NULL AND x33 IS NOT NULL)",
+    fit_reference.centroid_set_sql(7092),
+    4,
+    10,
+    "class",
+)

@@ -1,6 +1,6 @@
 """Reference SQL for supplied-seed k-means fits: every round unrolled (DuckDB).
 
-`points_sql` must define a CTE `pts(id, f)` and `seeds_sql` a CTE
+`points_sql` must define a CTE `pts(id, f, label)` and `seeds_sql` a CTE
 `c0(cluster, c)`. Round n assigns with c{n-1}, summarises the members and
 moves the centroids to c{n}; the fit stops at the first round in which no
 surviving centroid moved (coordinate change above 1e-12 * max(1, |old|)),
@@ -21,7 +21,7 @@ def _round(n: int, dim: int) -> str:
     )
     return f"""
 a{n} AS (
-  SELECT p.id, p.f, c.cluster, {_dist(dim, "p.f", "c.c")} AS d FROM pts p, c{n - 1} c
+  SELECT p.id, p.f, p.label, c.cluster, {_dist(dim, "p.f", "c.c")} AS d FROM pts p, c{n - 1} c
   QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY d, c.cluster) = 1
 ),
 s{n} AS (SELECT cluster, count(*) AS size, sum(d) AS total, {mean} AS c FROM a{n} GROUP BY cluster),
@@ -59,6 +59,21 @@ final AS (
 """
 
 
+def fit_label_share_sql(points_sql: str, seeds_sql: str, dim: int, max_iter: int, label_name: str) -> str:
+    """Label mix of the stopping round's assignment, with the fit's iterations and score."""
+    tagged = " UNION ALL ".join(
+        f"SELECT {n} AS iteration, cluster, label FROM a{n}" for n in range(1, max_iter + 1)
+    )
+    return fit_ctes(points_sql, seeds_sql, dim, max_iter) + f""",
+last AS (SELECT t.cluster, t.label FROM ({tagged}) t, stop WHERE t.iteration = stop.iteration),
+counted AS (SELECT cluster, label, count(*) AS n FROM last GROUP BY cluster, label)
+SELECT c.cluster, c.label AS {label_name}, sum(c.n) OVER (PARTITION BY c.cluster) AS size, c.n,
+       c.n * 100.0 / sum(c.n) OVER (PARTITION BY c.cluster) AS pct,
+       stop.iteration::INTEGER AS iterations, r.score
+FROM counted c, stop, rounds r WHERE r.iteration = stop.iteration
+"""
+
+
 def fit_summary_sql(points_sql: str, seeds_sql: str, dim: int, max_iter: int) -> str:
     return fit_ctes(points_sql, seeds_sql, dim, max_iter) + (
         "SELECT cluster, centroid, size, mean_distance, iterations, score, converged FROM final"
@@ -74,7 +89,10 @@ def fit_history_sql(points_sql: str, seeds_sql: str, dim: int, max_iter: int) ->
 
 def specimen_points_sql(cols: list[str]) -> str:
     present = " AND ".join(f"{c} IS NOT NULL" for c in cols)
-    return f"pts AS (SELECT specimen_id AS id, [{', '.join(cols)}] AS f FROM specimens WHERE {present})"
+    return (
+        f"pts AS (SELECT specimen_id AS id, [{', '.join(cols)}] AS f, species AS label"
+        f" FROM specimens WHERE {present})"
+    )
 
 
 def centroid_set_sql(set_id: int) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from centrik.operators import kmeans as km
 from centrik.operators import profiles
 from centrik.operators.features import assemble_features
+from centrik.plans import fit_reference
 from centrik.sources.centroids import load_centroid_set
 from centrik.sources.tables import read_table
 
@@ -73,3 +74,14 @@ def kmeans_iteration_snapshots(spark: SparkSession, data_dir: str, max_iter: int
     pts = player_points(spark, data_dir)
     fit = km.fit_kmeans(pts, load_centroid_set(spark, data_dir, 7053), max_iter)
     return iteration_snapshots(pts, fit)
+
+
+# Reference SQL (DuckDB): the set-7053 fit unrolled, then positions per cluster.
+PLAYER_POSITION_CLUSTERS_SQL = fit_reference.fit_label_share_sql(
+    "pts AS (SELECT player_id AS id, [height_m, weight_kg] AS f, position AS label FROM players"
+    " WHERE height_m IS NOT NULL AND weight_kg IS NOT NULL)",
+    fit_reference.centroid_set_sql(7053),
+    2,
+    10,
+    "position",
+)
