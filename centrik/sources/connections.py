@@ -65,8 +65,8 @@ def first_deliveries(conns: DataFrame, cols: list[str] | None = None) -> DataFra
     """One row per conn_id: its earliest delivery's values.
 
     Adds first_received_at and deliveries (input rows with that conn_id,
-    exact copies included). Deliveries tied on received_at are copies by
-    contract; if they differ anyway, the smallest row (nulls first) wins, so
+    exact copies included). Deliveries tied on received_at should be exact
+    copies; if they differ anyway, the smallest row (nulls first) wins, so
     the result never depends on partitioning. Both aggregates merge
     partially on the map side, so a conn_id delivered very many times does
     not load one task.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from centrik.plans.point_sets import ingest, read_written_points, write_points
 from centrik.sources import point_files as pf
 
+# Made-up lines for the test, several deliberately malformed.
 LINES = [
     # (file_name, line_no, line)
     ("a.dat", 0, "1,2,x"),
@@ -114,6 +115,7 @@ def test_read_points_from_text_files(spark):
     ]
 
 
+# made-up malformed lines
 @pytest.mark.parametrize("bad", ["1,x,a", "1,,a", "nan,1,a", "   ", "1,2,3,a"])
 def test_strict_read_fails_on_bad_rows(spark, bad):
     folder = tempfile.mkdtemp(prefix="centrik-points-")
