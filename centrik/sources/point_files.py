@@ -126,7 +126,12 @@ def dataset_dimensions(parsed: DataFrame, group_col: str = "dataset") -> DataFra
 
 
 def consecutive_index(
-    df: DataFrame, group_cols: list[str], order_cols: list[str], name: str, block_of: Column
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[str],
+    name: str,
+    block_of: Column,
+    file_col: str | None = None,
 ) -> DataFrame:
     """Adds `name` = 0-based rank within `group_cols` in `order_cols` order.
 
@@ -134,11 +139,27 @@ def consecutive_index(
     non-decreasing along the order within a group, e.g. a file name plus a
     line block). Counting per block and summing offsets over the small block
     table keeps every window partition bounded, however large a group is.
+    With `file_col` (the leading order column) offsets are taken in two
+    levels, per file within the group and per block within the file, so no
+    window ever spans all blocks of a large group.
     """
     staged = df.withColumn("_blk", block_of)
-    blocks = staged.groupBy(*group_cols, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*group_cols).orderBy("_blk") if group_cols else Window.orderBy("_blk")
-    offsets = blocks.select(*group_cols, "_blk", (F.sum("_n").over(w) - F.col("_n")).alias("_off"))
+    if file_col is None:
+        blocks = staged.groupBy(*group_cols, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+        w = Window.partitionBy(*group_cols).orderBy("_blk") if group_cols else Window.orderBy("_blk")
+        offsets = blocks.select(*group_cols, "_blk", (F.sum("_n").over(w) - F.col("_n")).alias("_off"))
+    else:
+        blocks = staged.groupBy(*group_cols, file_col, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+        files = blocks.groupBy(*group_cols, file_col).agg(F.sum("_n").alias("_fn"))
+        wf = Window.partitionBy(*group_cols).orderBy(file_col) if group_cols else Window.orderBy(file_col)
+        file_off = files.select(*group_cols, file_col, (F.sum("_fn").over(wf) - F.col("_fn")).alias("_foff"))
+        wb = Window.partitionBy(*group_cols, file_col).orderBy("_blk")
+        block_off = blocks.select(
+            *group_cols, file_col, "_blk", (F.sum("_n").over(wb) - F.col("_n")).alias("_boff")
+        )
+        offsets = block_off.join(file_off, [*group_cols, file_col], "inner").select(
+            *group_cols, "_blk", (F.col("_foff") + F.col("_boff")).alias("_off")
+        )
     within = Window.partitionBy(*group_cols, "_blk").orderBy(*order_cols)
     ranked = staged.withColumn("_rank", F.row_number().over(within) - 1)
     return (
@@ -178,7 +199,9 @@ def classify_lines(lines: DataFrame, dataset_col: Column | None = None) -> DataF
 def valid_points(classified: DataFrame) -> DataFrame:
     """Valid lines numbered per data set: line_id, dataset, point_index, features, label."""
     ok = classified.where(~F.col("skipped") & F.col("reason").isNull())
-    numbered = consecutive_index(ok, ["dataset"], ["file_name", "line_no", "line_id"], "point_index", file_block())
+    numbered = consecutive_index(
+        ok, ["dataset"], ["file_name", "line_no", "line_id"], "point_index", file_block(), "file_name"
+    )
     return numbered.select("line_id", "dataset", "point_index", "features", "label")
 
 

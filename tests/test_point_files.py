@@ -122,3 +122,14 @@ def test_strict_read_fails_on_bad_rows(spark, bad):
     _write(folder, "part-00000", f"1,2,a\n3,4,b\n{bad}\n")
     with pytest.raises(pf.MalformedPointFile):
         pf.read_points(spark, folder)
+
+
+def test_two_level_index_over_files_and_blocks(spark):
+    df = spark.range(0, 900).select(
+        F.concat(F.lit("f"), (F.col("id") % 3).cast("string")).alias("file_name"),
+        (F.col("id") / 3).cast("int").alias("line_no"),
+    ).repartition(5)
+    block = F.struct(F.col("file_name"), F.floor(F.col("line_no") / 41))
+    out = pf.consecutive_index(df, [], ["file_name", "line_no"], "idx", block, "file_name").collect()
+    expected = {(r["file_name"], r["line_no"]): i for i, r in enumerate(sorted(out, key=lambda r: (r["file_name"], r["line_no"])))}
+    assert all(r["idx"] == expected[(r["file_name"], r["line_no"])] for r in out)
