@@ -28,9 +28,10 @@ from centrik.sources.tables import read_table
 
 WORDS = 5
 SIMILARITY = 0.8
-RUNS = 8  # a pair at the threshold shares no bucket in all runs once in 7,000 times
+RUNS = 10  # a pair at the threshold shares no bucket in any run once in 60,000 times
 BUCKET = 1500  # sets that one task compares with each other
 LEVELS = 4  # splits of a large bucket before it is compared in blocks
+SLICE_BYTES = 2 << 20  # text that is hashed at once
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -217,51 +218,57 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     path = new_run_dir(spark, "ngram-join")
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(id, text) to the text's shingles, their hash and the first buckets
+        of all runs."""
+        runs = scramble(np.arange(1, RUNS + 1, dtype=np.uint64))
         for batch in batches:
             texts = plain_strings(batch.column(1))
-            for a, b in text_slices(texts):
+            for a, b in text_slices(texts, SLICE_BYTES):
                 sets, offsets = shingle_sets(texts.slice(a, b - a))
                 raw = [sets[x:y].tobytes() for x, y in zip(offsets[:-1], offsets[1:])]
-                names = [int.from_bytes(hashlib.blake2b(s, digest_size=8).digest(), "little", signed=True) for s in raw]
-                check = [int.from_bytes(hashlib.blake2b(s, digest_size=8, salt=b"2").digest(), "little", signed=True) for s in raw]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(names), pa.array(check), pa.array(raw, pa.binary())], names=["id", "set1", "set2", "shingles"])
+                names = np.frombuffer(b"".join([hashlib.blake2b(s, digest_size=16).digest() for s in raw]), dtype=np.int64).reshape(-1, 2)
+                which, step = (np.concatenate(x) for x in zip(*[choose(sets, offsets, np.full(b - a, run)) for run in runs]))
+                order = np.argsort(which, kind="stable")
+                ends = np.searchsorted(which[order], np.arange(b - a + 1)).astype(np.int32)
+                paths = pa.ListArray.from_arrays(pa.array(ends), pa.array(step[order].view(np.int64)))
+                columns = [batch.column(0).slice(a, b - a), *[pa.array(names[:, k].copy()) for k in range(2)], paths, pa.array(raw, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "set1", "set2", "paths", "shingles"])
 
     src = docs.where(F.col(f"`{id_col}`").isNotNull()).select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    texts = _saved(src.mapInArrow(shingled, "id long, set1 long, set2 long, shingles binary"), f"{path}/texts")
+    texts = _saved(src.mapInArrow(shingled, "id long, set1 long, set2 long, paths array<long>, shingles binary"), f"{path}/texts")
     # The document with the smallest id stands for all with the same set.
-    same = texts.where(F.length("shingles") > 0).groupBy("set1", "set2").agg(F.min("id").alias("item"), F.count("*").alias("copies"))
-    same = _saved(same, f"{path}/same")
+    worded = texts.where(F.length("shingles") > 0)
+    same = _saved(worded.groupBy("set1", "set2").agg(F.min("id").alias("item"), F.count("*").alias("copies")), f"{path}/same")
+    key = ["id", "set1", "set2"]
+    items = same.select(F.col("item").alias("id"), "set1", "set2")
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(item, shingles, paths so far) to (path, item)."""
+        """(item, shingles, path) to (path, item), one step further."""
         for batch in batches:
             raw = batch.column(1)
-            offsets = np.append(0, np.cumsum([len(s.as_buffer()) // 4 if s.is_valid else 0 for s in raw]))
+            offsets = np.append(0, np.cumsum([len(s.as_buffer()) // 4 for s in raw]))
             sets = np.frombuffer(b"".join(raw.to_pylist()), dtype=np.uint32)
             which, step = choose(sets, offsets, batch.column(2).to_numpy().view(np.uint64))
             yield pa.RecordBatch.from_arrays([pa.array(step.view(np.int64)), batch.column(0).take(pa.array(which))], names=["path", "item"])
 
-    items = texts.join(same.select("item", F.col("set1").alias("s1"), F.col("set2").alias("s2")), (F.col("id") == F.col("item")) & (F.col("set1") == F.col("s1")) & (F.col("set2") == F.col("s2")))
-    sets = _saved(items.select("item", "shingles").dropDuplicates(["item"]), f"{path}/sets")
-    runs = F.explode(F.array(*[F.lit(r) for r in range(1, RUNS + 1)]))
-    steps = sets.select("item", "shingles", runs.alias("path")).select("item", "shingles", F.xxhash64("path").alias("path"))
-    small = []
+    paths = _saved(worded.select(*key, "paths").join(items, key).dropDuplicates(key).select(F.explode("paths").alias("path"), F.col("id").alias("item")), f"{path}/paths-0")
+    compared, sets = None, None
     for level in range(LEVELS + 1):
-        paths = _saved(steps.mapInArrow(chosen, "path long, item long"), f"{path}/paths-{level}")
         met = F.xxhash64("item").cast("decimal(38,0)")
-        buckets = paths.groupBy("path").agg(F.count("*").alias("n"), F.sum(met).alias("members")).where("n > 1")
+        buckets = _saved(paths.groupBy("path").agg(F.count("*").alias("n"), F.sum(met).alias("members")).where("n > 1"), f"{path}/buckets-{level}")
         # Runs often find the same bucket again; one of each is enough.
         once = buckets.where(F.col("n") <= BUCKET).groupBy("n", "members").agg(F.min("path").alias("path")).select("path")
-        small.append(paths.join(once, "path").select(F.col("path").alias("bucket"), "item"))
+        small = _saved(paths.join(once, "path").select(F.col("path").alias("bucket"), "item"), f"{path}/small-{level}")
         large = _saved(paths.join(buckets.where(F.col("n") > BUCKET).select("path"), "path"), f"{path}/large-{level}")
+        compared = small if compared is None else compared.union(small)
+        if sets is None:  # of the many texts without any neighbour, nothing more is read
+            needed = small.select("item").union(large.select("item")).distinct().join(same, "item").select(F.col("item").alias("id"), "set1", "set2")
+            sets = _saved(worded.select(*key, "shingles").join(needed, key).dropDuplicates(key).select(F.col("id").alias("item"), "shingles"), f"{path}/sets")
         if large.isEmpty():
             break
-        steps = large.join(sets, "item").select("item", "shingles", "path")
+        paths = _saved(large.join(sets, "item").select("item", "shingles", "path").mapInArrow(chosen, "path long, item long"), f"{path}/paths-{level + 1}")
     else:
-        small.append(_in_blocks(large, "path", BUCKET).select("bucket", "item"))
-    compared = small[0]
-    for more in small[1:]:
-        compared = compared.union(more)
+        compared = compared.union(_in_blocks(large, "path", BUCKET).select("bucket", "item"))
     found = _with_shingles(spark, compared, sets).mapInArrow(_bucket_links, "a long, b long")
     groups = _saved(connect(found, f"{path}/stars"), f"{path}/groups")
     tops = groups.select(F.col("top").alias("item"), "top").distinct()
@@ -270,8 +277,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = same.join(groups, "item", "left").join(counted, "item", "left").select(
         F.col("set1").alias("s1"), F.col("set2").alias("s2"), F.coalesce("top", "item").alias("class_id"), "copies", F.coalesce("links", F.lit(0)).alias("links")
     )
-    named = texts.select("id", "set1", "set2", (F.length("shingles") > 0).alias("worded"))
-    joined = named.join(classes, F.col("worded") & (F.col("set1") == F.col("s1")) & (F.col("set2") == F.col("s2")), "left")
+    joined = texts.select(*key).join(classes, (F.col("set1") == F.col("s1")) & (F.col("set2") == F.col("s2")), "left")
     return joined.select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("copies", F.lit(1)).alias("copies"), F.coalesce("links", F.lit(0)).alias("links"))
 
 
