@@ -266,7 +266,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             sets = _saved(worded.select(*key, "shingles").join(needed, key).dropDuplicates(key).select(F.col("id").alias("item"), "shingles"), f"{path}/sets")
         if large.isEmpty():
             break
-        paths = _saved(large.join(sets, "item").select("item", "shingles", "path").mapInArrow(chosen, "path long, item long"), f"{path}/paths-{level + 1}")
+        apart = large.join(sets, "item").select("item", "shingles", "path").repartition("path", "item")  # no task gets a whole bucket
+        paths = _saved(apart.mapInArrow(chosen, "path long, item long"), f"{path}/paths-{level + 1}")
     else:
         compared = compared.union(_in_blocks(large, "path", BUCKET).select("bucket", "item"))
     found = _with_shingles(spark, compared, sets).mapInArrow(_bucket_links, "a long, b long")
