@@ -19,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrik.llm.batches import column_values, plain_strings, scramble, text_slices
+from centrik.llm.batches import column_values, plain_strings, ragged_take, scramble, text_slices
 from centrik.session import new_run_dir
 from centrik.sources.tables import read_table
 
@@ -243,15 +244,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     items = same.select(F.col("item").alias("id"), "set1", "set2")
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(item, shingles, path) to (path, item), one step further."""
+        """(item, shingles, paths) to (item, paths), one step further."""
         for batch in batches:
-            raw = batch.column(1)
-            offsets = np.append(0, np.cumsum([len(s.as_buffer()) // 4 for s in raw]))
-            sets = np.frombuffer(b"".join(raw.to_pylist()), dtype=np.uint32)
-            which, step = choose(sets, offsets, batch.column(2).to_numpy().view(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(step.view(np.int64)), batch.column(0).take(pa.array(which))], names=["path", "item"])
-
-    paths = _saved(worded.select(*key, "paths").join(items, key).dropDuplicates(key).select(F.explode("paths").alias("path"), F.col("id").alias("item")), f"{path}/paths-0")
+            sizes = np.array([len(s.as_buffer()) // 4 for s in batch.column(1)], dtype=np.int64)
+            shingles = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint32)
+            before = batch.column(2)
+            item = np.repeat(np.arange(len(sizes)), pc.list_value_length(before).to_numpy())
+            each = shingles[ragged_take(np.cumsum(sizes) - sizes, sizes, item)]
+            which, step = choose(each, np.append(0, np.cumsum(sizes[item])), before.flatten().to_numpy().view(np.uint64))
+            ends = np.searchsorted(item[which], np.arange(len(sizes) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(step.view(np.int64)))], names=["item", "paths"])
+
+    firsts = worded.select(*key, "paths").join(items, key).dropDuplicates(key).select(F.col("id").alias("item"), "paths")
+    paths = _saved(firsts.select(F.explode("paths").alias("path"), "item"), f"{path}/paths-0")
     compared, sets = None, None
     for level in range(LEVELS + 1):
         met = F.xxhash64("item").cast("decimal(38,0)")
@@ -266,8 +271,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             sets = _saved(worded.select(*key, "shingles").join(needed, key).dropDuplicates(key).select(F.col("id").alias("item"), "shingles"), f"{path}/sets")
         if large.isEmpty():
             break
-        apart = large.join(sets, "item").select("item", "shingles", "path").repartition("path", "item")  # no task gets a whole bucket
-        paths = _saved(apart.mapInArrow(chosen, "path long, item long"), f"{path}/paths-{level + 1}")
+        further = large.groupBy("item").agg(F.collect_list("path").alias("paths")).join(sets, "item").select("item", "shingles", "paths")
+        nexts = further.mapInArrow(chosen, "item long, paths array<long>")
+        paths = _saved(nexts.select(F.explode("paths").alias("path"), "item"), f"{path}/paths-{level + 1}")
     else:
         compared = compared.union(_in_blocks(large, "path", BUCKET).select("bucket", "item"))
     found = _with_shingles(spark, compared, sets).mapInArrow(_bucket_links, "a long, b long")
