@@ -29,7 +29,7 @@ from centrik.sources.tables import read_table
 
 FOLDS, HELD_OUT_FOLD = 3, 1
 TOXIC_FROM = 0.7
-SAMPLE_TEXTS = 4000  # texts of each label that are learned from, at most about
+SAMPLE_TEXTS = 2500  # texts of each label that are learned from, at most about
 TABLE_BITS = 20
 DECAY = 0.7  # weight of each letter that a subsequence skips
 LANDMARKS = 256
@@ -39,6 +39,7 @@ ROUNDS = 3
 # up to two are skipped in between.
 STEPS = [(1, 2), (1, 3), (2, 3), (2, 4), (1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4), (1, 2, 3, 4), (1, 2, 3, 5), (1, 2, 4, 5), (1, 3, 4, 5), (2, 3, 4, 5)]
 SPELLED_LETTERS = 4
+WORDS_AT_ONCE = 20_000
 
 
 @dataclass(frozen=True)
@@ -103,8 +104,12 @@ def subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def word_scores(weights: np.ndarray, bias: float, words: pa.Array) -> np.ndarray:
     """The machine's decision for each word, above 0 for insults."""
-    found, weight, where = subsequences(words)
-    return np.bincount(where, weights.take(found) * weight, minlength=len(words)) + bias
+    scores = np.full(len(words), bias)
+    for a in range(0, len(words), WORDS_AT_ONCE):
+        part = words.slice(a, WORDS_AT_ONCE)
+        found, weight, where = subsequences(part)
+        scores[a : a + len(part)] += np.bincount(where, weights.take(found) * weight, minlength=len(part))
+    return scores
 
 
 def _text_features(scores: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -170,7 +175,7 @@ def _one_per_copy(codes: np.ndarray, offsets: np.ndarray, n_words: int) -> np.nd
     make their chance words look like evidence."""
     rng = np.random.default_rng(1)
     full = np.flatnonzero(np.diff(offsets))
-    least = np.array([np.minimum.reduceat(rng.permutation(n_words)[codes], offsets[full]) for _ in range(8)])
+    least = np.array([np.minimum.reduceat(rng.permutation(n_words).astype(np.int32)[codes], offsets[full]) for _ in range(8)])
     seen: set[tuple[int, int, int]] = set()
     kept = []
     for text, signs in zip(full, least.T.tolist()):
