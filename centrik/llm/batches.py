@@ -82,6 +82,25 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+BEST = "query_id long, best array<struct<minus: double, id: long>>"
+
+
+def best_batch(query_ids: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """A row per query with what one task found for it: (ids, scores)."""
+    ends = np.append(0, np.cumsum([len(ids) for ids, _ in found])).astype(np.int32)
+    ids, scores = (np.concatenate([f[i] for f in found]) for i in range(2))
+    pairs = pa.StructArray.from_arrays([pa.array(-scores), pa.array(ids)], names=["minus", "id"])
+    return pa.RecordBatch.from_arrays([pa.array(query_ids), pa.ListArray.from_arrays(pa.array(ends), pairs)], names=["query_id", "best"])
+
+
+def merge_best(found: DataFrame, k: int, id_col: str) -> DataFrame:
+    """The k best of all tasks per query: query_id, rank, the id and score. Each
+    task gives k at most, so a query's lists are short."""
+    every = found.groupBy("query_id").agg(F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best"))
+    ranked = every.select("query_id", F.posexplode("best").alias("place", "one"))
+    return ranked.select("query_id", (F.col("place") + 1).alias("rank"), F.col("one.id").alias(id_col), (-F.col("one.minus")).alias("score"))
+
+
 def map_text(
     df: DataFrame,
     text_col: str,

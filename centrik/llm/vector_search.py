@@ -15,9 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centrik.llm.batches import BEST, best_batch, merge_best
 from centrik.session import new_run_dir
 from centrik.sources.tables import read_table
 
@@ -131,7 +132,6 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = NEAREST, tables
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
     rows = rows.where(finite & (norm > 0))
     sizes = rows.groupBy(F.size("embedding").alias("dimension")).agg(F.count("*").alias("n"), F.min(norm).alias("shortest"), F.max(norm).alias("longest"), F.count_if("is_query").alias("queries")).orderBy(F.desc("n"), "dimension").first()
-    out = "query_id long, vec_id long, score double"
     if sizes is None or not sizes["queries"]:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     dimension = sizes["dimension"]
@@ -154,14 +154,10 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = NEAREST, tables
                 if batch.num_rows:
                     searcher.search(*_vectors(batch, dimension))
             if searcher is not None:
-                counts = [len(ids) for ids, _ in searcher.found]
-                columns = [np.repeat(searcher.ids, counts), *[np.concatenate([f[i] for f in searcher.found]) for i in range(2)]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
-
-        rows.select("vec_id", "embedding").mapInArrow(run, out).write.mode("append").parquet(path)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = spark.read.schema(out).parquet(path).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+                yield best_batch(searcher.ids, searcher.found)
+
+        rows.select("vec_id", "embedding").mapInArrow(run, BEST).write.mode("append").parquet(path)
+    return merge_best(spark.read.schema(BEST).parquet(path), k, "vec_id")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
