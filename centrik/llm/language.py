@@ -79,6 +79,8 @@ def _slots(keys: np.ndarray) -> np.ndarray:
 def train(samples: dict[str, list[str]]) -> ContextTrees:
     """Counts every context of each language's sample texts."""
     languages = sorted(samples)
+    if not languages:
+        return ContextTrees([], [], [], [], [], np.zeros(0), np.zeros(0))
     columns = [column_values(pc.utf8_lower(pa.array(samples[name] or [""], pa.string()))) for name in languages]
     keys = [_keys(*c) for c in columns]
     symbols, bits, contexts, escapes = [], [], [], []

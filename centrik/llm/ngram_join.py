@@ -154,7 +154,7 @@ def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for bucket in _groups(batches):
         block = bucket.column(3).to_numpy()
         count = np.zeros(len(block), dtype=np.int64)
-        for i, others in links(_sets(bucket.column(2)), block if block.min() != block.max() else None):
+        for i, others in links(_sets(bucket.column(2)), block if block[0] >= 0 else None):
             count[i] += len(others)
             count[others] += 1
         yield pa.RecordBatch.from_arrays([bucket.column(1).combine_chunks(), pa.array(count)], names=["item", "links"])
@@ -163,13 +163,14 @@ def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _in_blocks(members: DataFrame, bucket: str, most: int) -> DataFrame:
     """(bucket, item) to buckets of at most about `most` items, so that every
     two items of a bucket still meet: a large one is dealt into blocks, and
-    each two blocks (and each block) are a bucket. `block` tells them apart."""
+    each two blocks (and each block) are a bucket. `block` tells two blocks
+    apart and is -1 for one."""
     sizes = members.groupBy(bucket).agg(F.count("*").alias("n")).select(F.col(bucket).alias("key"), F.ceil(F.col("n") * 2 / most).cast("int").alias("blocks"))
     dealt = members.join(sizes.where("blocks > 2"), F.col(bucket) == F.col("key"), "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     block = F.pmod(F.xxhash64("item", F.lit(7)), F.col("blocks")).cast("int")
     pairs = dealt.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = F.xxhash64(bucket, F.least("block", "other"), F.greatest("block", "other"))
-    return pairs.select(met.alias("bucket"), "item", "block")
+    return pairs.select(met.alias("bucket"), "item", F.when(F.col("block") != F.col("other"), F.col("block")).otherwise(-1).alias("block"))
 
 
 def _with_shingles(spark: SparkSession, buckets: DataFrame, sets: DataFrame) -> DataFrame:

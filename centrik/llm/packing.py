@@ -30,6 +30,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 HELD_PIECES = 200_000  # pieces that a task packs together
 NEIGHBOURS = 64  # sequences that an emptier one tries to give documents to
+PASSES = 5  # times that all sequences with room try, as long as some succeed
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
@@ -93,27 +94,28 @@ def swap_search(bins: list[list[int]], sizes: np.ndarray, capacity: int) -> list
     load = {b: int(sizes[items].sum()) for b, items in enumerate(bins)}
     fewest = -(-int(sizes.sum()) // capacity)
     number = len(bins)
-    with_room = sorted((b for b in load if load[b] < capacity), key=load.get)
-    for giver in list(with_room):
-        if number <= fewest:
+    for _ in range(PASSES):
+        before = number, sum(x * x for x in load.values())
+        with_room = sorted((b for b in load if bins[b] and load[b] < capacity), key=load.get)
+        for giver in with_room:
+            moved = True
+            while moved and bins[giver] and number > fewest:
+                moved = False
+                others = [b for b in with_room if b != giver and load[giver] <= load[b] < capacity]
+                for taker in sorted(others, key=load.get)[-NEIGHBOURS:]:
+                    step = _best_exchange(bins[giver], bins[taker], sizes, capacity - load[taker]) if load[giver] <= load[taker] else None
+                    if step:
+                        given, taken = step
+                        bins[giver] = [i for i in bins[giver] if i not in given] + list(taken)
+                        bins[taker] = [i for i in bins[taker] if i not in taken] + list(given)
+                        gain = int(sum(sizes[i] for i in given) - sum(sizes[i] for i in taken))
+                        load[giver], load[taker] = load[giver] - gain, load[taker] + gain
+                        moved = True
+                        if not bins[giver]:
+                            number -= 1
+                            break
+        if number <= fewest or before == (number, sum(x * x for x in load.values())):
             break
-        moved = True
-        while moved and bins[giver]:
-            moved = False
-            others = [b for b in with_room if b != giver and load[giver] <= load[b] < capacity]
-            for taker in sorted(others, key=load.get)[-NEIGHBOURS:]:
-                step = _best_exchange(bins[giver], bins[taker], sizes, capacity - load[taker])
-                if not step or load[giver] > load[taker]:
-                    continue
-                given, taken = step
-                bins[giver] = [i for i in bins[giver] if i not in given] + list(taken)
-                bins[taker] = [i for i in bins[taker] if i not in taken] + list(given)
-                gain = sum(int(sizes[i]) for i in given) - sum(int(sizes[i]) for i in taken)
-                load[giver], load[taker] = load[giver] - gain, load[taker] + gain
-                moved = True
-                if not bins[giver]:
-                    number -= 1
-                    break
     return [items for items in bins if items]
 
 

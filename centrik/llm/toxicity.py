@@ -31,13 +31,13 @@ FOLDS, HELD_OUT_FOLD = 3, 1
 TOXIC_FROM = 0.7
 SAMPLE_TEXTS = 2500  # texts of each label that are learned from, at most about
 TABLE_BITS = 20
-DECAY = 0.7  # weight of each letter that a subsequence skips
+DECAY = 0.9  # weight of each letter that a subsequence skips
 LANDMARKS = 256
 OTHER_WORDS = 12_000
 ROUNDS = 3
-# Letter positions of a subsequence after its first: 3 to 5 letters, of which
-# up to two are skipped in between.
-STEPS = [(1, 2), (1, 3), (2, 3), (2, 4), (1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4), (1, 2, 3, 4), (1, 2, 3, 5), (1, 2, 4, 5), (1, 3, 4, 5), (2, 3, 4, 5)]
+# Letter positions of a subsequence after its first: three or four letters, of
+# which up to two are skipped in between.
+STEPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4), (1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4), (1, 2, 5), (1, 4, 5), (3, 4, 5)]
 SPELLED_LETTERS = 4
 WORDS_AT_ONCE = 20_000
 
@@ -224,9 +224,8 @@ def train(texts: list[str], toxic: np.ndarray, weight_clean: float = 1.0) -> Tox
         chosen_words = np.concatenate([insults, others])
         marks = np.concatenate([insults[: LANDMARKS // 2], rng.permutation(others)[: LANDMARKS // 2]])
         place = {w: i for i, w in enumerate(chosen_words.tolist())}
-        weights, bias = _fit_machine(
-            words.take(pa.array(chosen_words)), np.arange(len(chosen_words)) < len(insults), np.array([place[w] for w in marks.tolist()])
-        )
+        insult = np.arange(len(chosen_words)) < len(insults)
+        weights, bias = _fit_machine(words.take(pa.array(chosen_words)), insult, np.array([place[w] for w in marks.tolist()]))
         scores = word_scores(weights, bias, words)
         if turn + 1 < ROUNDS:
             insults = np.union1d(insults, np.flatnonzero(letters & (scores > 0.5) & (in_good == 0) & (in_bad > 0)))
