@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 
 def fresh_name(df: DataFrame, base: str) -> str:
@@ -107,6 +107,7 @@ def map_text(
     score: Callable[[pa.Array], list[pa.Array]],
     added: list[tuple[str, T.DataType]],
     keep: list[str] | None = None,
+    slice_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Appends columns computed from whole texts, slice by slice.
 
@@ -123,7 +124,7 @@ def map_text(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = plain_strings(batch.column(len(kept)))
-            for a, b in text_slices(texts):
+            for a, b in text_slices(texts, slice_bytes):
                 columns = [batch.column(i).slice(a, b - a) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays(columns + score(texts.slice(a, b - a)), names=schema.names)
 

@@ -45,6 +45,7 @@ WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0              
 BLOCK = 64
 NO_MERGE = np.iinfo(np.int32).max
 LONGEST_TOGETHER = 64
+SLICE_BYTES = 8 << 20  # text that is encoded at once; the more, the more words repeat
 
 
 def _step(state: int, cls: int) -> tuple[int, bool]:
@@ -385,7 +386,7 @@ def encode_texts(df: DataFrame, vocab: Vocabulary, text_col: str = "text", ids_c
         ids, ends = encode_column(*encoder(), texts)
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))]
 
-    return map_text(df, text_col, score, [(ids_col, T.ArrayType(T.IntegerType()))])
+    return map_text(df, text_col, score, [(ids_col, T.ArrayType(T.IntegerType()))], slice_bytes=SLICE_BYTES)
 
 
 def token_digests(df: DataFrame, vocab: Vocabulary, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -407,7 +408,7 @@ def token_digests(df: DataFrame, vocab: Vocabulary, text_col: str = "text", keep
             back.append(hashlib.sha256(decode(vocab, ids[a:b])).hexdigest())
         return [pa.array(np.diff(ends), pa.int64()), pa.array(coded, pa.string()), pa.array(back, pa.string())]
 
-    return map_text(df, text_col, score, [("n_tokens", T.LongType()), ("ids_sha256", T.StringType()), ("decoded_sha256", T.StringType())], keep)
+    return map_text(df, text_col, score, [("n_tokens", T.LongType()), ("ids_sha256", T.StringType()), ("decoded_sha256", T.StringType())], keep, SLICE_BYTES)
 
 
 def document_token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

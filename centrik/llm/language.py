@@ -25,6 +25,7 @@ ORDER = 4
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 400  # documents a language is learned from, about
 TABLE_BITS = 20
+SLICE_BYTES = 1 << 20  # text that is scored at once; every byte takes some 60 bytes of memory
 FOLDS, HELD_OUT_FOLD = 4, 2
 
 
@@ -154,7 +155,7 @@ def identify(
         names = [trees.languages[b] if ok else UNDETERMINED for b, ok in zip(best, letters)]
         return [pa.array(names, pa.string()), pa.array(np.where(letters, share, 0.0))]
 
-    return map_text(docs, text_col, score, [(lang_col, T.StringType()), (score_col, T.DoubleType())], keep)
+    return map_text(docs, text_col, score, [(lang_col, T.StringType()), (score_col, T.DoubleType())], keep, SLICE_BYTES)
 
 
 def learn_languages(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ContextTrees:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from centrik.llm.batches import plain_strings, text_slices
-from centrik.llm.byte_bpe import Vocabulary, encode_column, load_merges, share_encoder
+from centrik.llm.byte_bpe import SLICE_BYTES, Vocabulary, encode_column, load_merges, share_encoder
 from centrik.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -187,7 +187,7 @@ def pack_documents(
 
         for batch in batches:
             texts = plain_strings(batch.column(1))
-            for a, b in text_slices(texts):
+            for a, b in text_slices(texts, SLICE_BYTES):
                 ids, ends = encode_column(*encoder(), texts.slice(a, b - a))
                 rows = []
                 for row, (x, y) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):
