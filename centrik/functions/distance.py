@@ -1,10 +1,8 @@
 """Distance and nearest-centroid column expressions.
 
-Centroid sets are small (k rows collected on the driver each round), so they
-enter the plan as literal coordinates and the distance is unrolled into plain
-arithmetic. That keeps assignment inside whole-stage code generation, with no
-join and no higher-order array function. `nearest_in_array` is the general
-form for centroid sets that arrive as a column (one set per group).
+Centroid sets are small (k rows collected on the driver each round) and travel
+with the plan, so assignment needs no join. Distances to single centres are
+plain arithmetic; the nearest of a set is found by one vectorised function.
 """
 
 from __future__ import annotations
@@ -16,6 +14,8 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from centrik.functions.kernels import assign_kernel, pack_runs
+
 
 def squared_distance_to(features: Column, centre: Sequence[float]) -> Column:
     """Sum of squared coordinate differences to a literal centre."""
@@ -31,62 +31,14 @@ def distance_to(features: Column, centre: Sequence[float]) -> Column:
     return F.sqrt(squared_distance_to(features, centre))
 
 
-def distance_between(features: Column, other: Column, dim: int) -> Column:
-    """Euclidean distance between two array<double> columns of length `dim`."""
-    terms = []
-    for j in range(dim):
-        diff = features[j] - other[j]
-        terms.append(diff * diff)
-    return F.sqrt(reduce(add, terms))
-
-
 def nearest(features: Column, centroids: Mapping[int, Sequence[float]]) -> Column:
-    """struct<distance double, cluster int> of the nearest centroid.
+    """struct<cluster int, distance double> of the nearest centroid, ties to
+    the lowest cluster id; null for null features.
 
-    Structs compare field by field, so `least` picks the smallest distance and,
-    among equal distances, the lowest cluster id.
+    One vectorised function for any number of centroids and coordinates;
+    features of another length than the centroids' are an error.
     """
     if not centroids:
         raise ValueError("no centroids to assign to")
-    cands = [
-        F.struct(distance_to(features, vec).alias("distance"), F.lit(int(cid)).alias("cluster"))
-        for cid, vec in sorted(centroids.items())
-    ]
-    return cands[0] if len(cands) == 1 else F.least(*cands)
-
-
-def nearest_in_array(features: Column, centroids: Column) -> Column:
-    """Nearest centroid when the set is an array<struct<cluster, centroid>> column.
-
-    Used when every group (data set) has its own centroid set and dimension.
-    """
-    cands = F.transform(
-        centroids,
-        lambda c: F.struct(
-            F.sqrt(
-                F.aggregate(
-                    F.zip_with(features, c["centroid"], lambda a, b: (a - b) * (a - b)),
-                    F.lit(0.0),
-                    lambda acc, x: acc + x,
-                )
-            ).alias("distance"),
-            c["cluster"].alias("cluster"),
-        ),
-    )
-    return F.array_min(cands)
-
-
-def min_distance_in_array(features: Column, seeds: Column) -> Column:
-    """Distance from a point to the nearest vector of an array<array<double>> column."""
-    return F.array_min(
-        F.transform(
-            seeds,
-            lambda s: F.sqrt(
-                F.aggregate(
-                    F.zip_with(features, s, lambda a, b: (a - b) * (a - b)),
-                    F.lit(0.0),
-                    lambda acc, x: acc + x,
-                )
-            ),
-        )
-    )
+    [(ids, centres)] = pack_runs({0: centroids})
+    return F.arrow_udf(assign_kernel(ids, centres), "cluster int, distance double")(features)

@@ -50,17 +50,19 @@ def pack_runs(runs: Mapping[Hashable, Mapping[int, Sequence[float]]]) -> list[tu
 
 
 def features_matrix(col: pa.Array, rows: np.ndarray | None = None, dim: int | None = None) -> np.ndarray:
-    """Rows of a list<double> Arrow column as an n x d matrix."""
+    """Rows of a list<double> Arrow column as an n x d matrix; all must have
+    the same length, `dim` if it is given."""
     if isinstance(col, pa.ChunkedArray):
         col = col.combine_chunks()
     offsets = col.offsets.to_numpy()
     values = col.values.to_numpy(zero_copy_only=False)
-    starts = offsets[:-1]
+    starts, lengths = offsets[:-1], np.diff(offsets)
     if rows is not None:
-        starts = starts[rows]
+        starts, lengths = starts[rows], lengths[rows]
     if dim is None:
-        lengths = np.diff(offsets)
         dim = int(lengths[0]) if len(lengths) else 0
+    if (lengths != dim).any():
+        raise ValueError(f"points must have {dim} features each, found {sorted(set(lengths.tolist()))[:5]}")
     idx = starts[:, None] + np.arange(dim)[None, :]
     return values[idx]
 
@@ -84,6 +86,24 @@ def nearest_np(x: np.ndarray, ids: np.ndarray, c: np.ndarray) -> tuple[np.ndarra
     return pos, dist[np.arange(x.shape[0]), pos]
 
 
+def assign_kernel(ids: np.ndarray, centres: np.ndarray):
+    """Arrow function: feature arrays to (cluster, distance) of the nearest
+    centre, a few thousand rows at a time; null for null features."""
+
+    def fn(col: pa.Array) -> pa.Array:
+        known = np.flatnonzero(col.is_valid().to_numpy(zero_copy_only=False))
+        cluster, distance = np.zeros(len(col), dtype=np.int32), np.zeros(len(col))
+        for a in range(0, len(known), 4096):
+            rows = known[a : a + 4096]
+            pos, distance[rows] = nearest_np(features_matrix(col, rows, centres.shape[1]), ids, centres)
+            cluster[rows] = ids[pos]
+        missing = np.ones(len(col), dtype=bool)
+        missing[known] = False
+        return pa.StructArray.from_arrays([pa.array(cluster, mask=missing), pa.array(distance, mask=missing)], names=["cluster", "distance"])
+
+    return fn
+
+
 def _partials(run: int, ids: np.ndarray, pos: np.ndarray, dist: np.ndarray, x: np.ndarray):
     k, d = len(ids), x.shape[1]
     cnt = np.bincount(pos, minlength=k)

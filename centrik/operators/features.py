@@ -63,11 +63,6 @@ def array_column_points(
     return clean.where(F.size(arr) == dim).select(*cols)
 
 
-def select_coordinates(features: Column, dims: Sequence[int]) -> Column:
-    """A new array keeping the given 0-based coordinates, in that order."""
-    return F.array(*[features[i] for i in dims])
-
-
 def pair_or_null(a: str, b: str) -> Column:
     """[a, b] as doubles, or null when either value is null."""
     return F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.array(F.col(a).cast("double"), F.col(b).cast("double")))

@@ -13,9 +13,8 @@ Rules of a round (they are what the scores and iteration counts mean):
   coordinate changed by more than ``tol * max(1, |old|)``) or after
   ``max_iter`` rounds; the stopping round counts.
 
-Each round is one Spark job: a projection that assigns points with the
-centroids unrolled into arithmetic, a partial aggregate per cluster, one small
-exchange, and k rows back to the driver. The score and the convergence test
+Each round is one Spark job: a vectorised assignment that emits partial sums
+per cluster, one small exchange, and k rows back to the driver. The score and the convergence test
 are computed from those k rows, so no second pass over the points is needed.
 Several independent fits over the same points (restarts, k sweeps) share that
 scan: each point is assigned once per run and the aggregate is keyed by
@@ -34,7 +33,6 @@ from pyspark.sql import types as T
 
 from centrik.functions import kernels
 from centrik.functions.distance import distance_to, nearest
-from centrik.session import spread
 
 DEFAULT_TOL = 1e-12
 
@@ -77,7 +75,8 @@ def moved(old: Sequence[float], new: Sequence[float], tol: float = DEFAULT_TOL)
 def assign(points: DataFrame, centroids: Mapping[int, Sequence[float]]) -> DataFrame:
     """Adds `cluster` and `distance` of the nearest centroid to every point.
 
-    A projection only: no join and no shuffle.
+    A projection only: no join and no shuffle, and one vectorised path for any
+    number of features and centroids. Points of another length are an error.
     """
     centroid_dim(centroids)
     a = nearest(F.col("features"), centroids)
@@ -241,56 +240,18 @@ def history_frame(spark: SparkSession, fit: KMeansFit) -> DataFrame:
     return spark.createDataFrame(fit.history_rows(), HISTORY_SCHEMA)
 
 
-# Largest unrolled assignment (summed k x d over the runs of a pass) that is
-# built as column expressions; above it the NumPy kernel is used, because the
-# generated code would exceed the JVM method size limit and stop compiling.
-EXPRESSION_TERMS_LIMIT = 48
-# Column expressions carry the centroids as literals, so every round compiles
-# new code (about a second); the kernel pays per row instead (Arrow transfer).
-# Below this many points per round the kernel is the cheaper path.
-EXPRESSION_MIN_ROWS = 5_000_000
-# Cached points are spread over all cores only from this size on; below it
-# one task per round is faster than the scheduling of many.
-SPREAD_MIN_ROWS = 1_000_000
-
-
 def round_aggregates(
     points: DataFrame,
     runs: Mapping[Hashable, Mapping[int, Sequence[float]]],
     dim: int,
-    rows: int | None = None,
 ) -> dict[Hashable, dict[int, tuple[int, float, list[float]]]]:
     """One pass: for every run, {cluster: (size, total distance, coordinate sums)}.
 
     Runs are numbered in the plan by position; only k rows per run come back.
-    `rows` (the number of points, when known) picks the cheaper path.
     """
-    keys = list(runs)
-    terms = sum(len(c) for c in runs.values()) * dim
-    small = rows is not None and rows < EXPRESSION_MIN_ROWS
-    if terms > EXPRESSION_TERMS_LIMIT or small:
-        return _round_aggregates_kernel(points, runs, dim)
-    f = F.col("features")
-    if len(keys) == 1:
-        assigned = points.select(F.lit(0).alias("run"), nearest(f, runs[keys[0]]).alias("a"), f)
-    else:
-        per_run = F.array(
-            *[F.struct(F.lit(i).alias("run"), nearest(f, runs[k]).alias("a")) for i, k in enumerate(keys)]
-        )
-        assigned = points.select(F.explode(per_run).alias("x"), f).select("x.run", "x.a", "features")
-    agg = assigned.groupBy("run", F.col("a.cluster").alias("cluster")).agg(
-        F.count(F.lit(1)).alias("size"),
-        F.sum("a.distance").alias("total"),
-        *[F.sum(f[j]).alias(f"s{j}") for j in range(dim)],
-    )
-    out: dict[Hashable, dict[int, tuple[int, float, list[float]]]] = {k: {} for k in keys}
-    for row in agg.collect():
-        out[keys[row["run"]]][int(row["cluster"])] = (
-            int(row["size"]),
-            float(row["total"]),
-            [float(row[f"s{j}"]) for j in range(dim)],
-        )
-    return out
+    fn = kernels.round_kernel(kernels.pack_runs(runs))
+    partials = points.select("features").mapInArrow(fn, kernels.PARTIAL_SCHEMA)
+    return _collect_partials(partials, list(runs), lambda _k: dim)
 
 
 def _collect_partials(partials: DataFrame, keys: list, dim_of) -> dict:
@@ -310,13 +271,6 @@ def _collect_partials(partials: DataFrame, keys: list, dim_of) -> dict:
     return acc
 
 
-def _round_aggregates_kernel(points: DataFrame, runs, dim: int):
-    keys = list(runs)
-    fn = kernels.round_kernel(kernels.pack_runs(runs))
-    partials = points.select("features").mapInArrow(fn, kernels.PARTIAL_SCHEMA)
-    return _collect_partials(partials, keys, lambda _k: dim)
-
-
 # Most centroid coordinates shipped to the tasks in one pass (32 MB of
 # doubles); more groups than that are handled in several passes.
 MAX_PASS_VALUES = 4_000_000
@@ -417,19 +371,11 @@ def fit_many(
 
     cached = points.select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_rows = cached.count()
-        if n_rows >= SPREAD_MIN_ROWS:
-            wide = spread(cached)
-            if wide is not cached:
-                wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
-                wide.count()
-                cached.unpersist()
-                cached = wide
         while True:
             live = [k for k in fits if active(k)]
             if not live:
                 break
-            aggs = round_aggregates(cached, {k: current[k] for k in live}, dim, n_rows)
+            aggs = round_aggregates(cached, {k: current[k] for k in live}, dim)
             for k in live:
                 if not aggs[k]:
                     raise ValueError("no points to cluster")

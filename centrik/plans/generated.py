@@ -26,7 +26,8 @@ def grid_cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normal_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gen.normal_vectors(gen.valid_specs(specs(spark, data_dir)))
+    """Standard normal vectors of every valid spec that asks for no noise."""
+    return gen.normal_vectors(gen.valid_specs(specs(spark, data_dir)).where(F.col("noise_ratio") == 0))
 
 
 def gaussian_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,17 +82,3 @@ def load_centroid_set(spark: SparkSession, data_dir: str, set_id: int) -> dict[i
     if bad:
         raise ValueError(f"centroid set {set_id} is malformed: {', '.join(bad)}")
     return {int(r["cluster"]): [float(x) for x in r["centroid"]] for r in checked}
-
-
-def centroid_set_columns(spark: SparkSession, data_dir: str, set_id: int) -> list[str]:
-    """The feature column names a centroid set was built on."""
-    row = (
-        read_table(spark, data_dir, "start_centroids")
-        .where(F.col("set_id") == F.lit(set_id))
-        .select("feature_cols")
-        .limit(1)
-        .collect()
-    )
-    if not row:
-        raise ValueError(f"centroid set {set_id} not found")
-    return list(row[0]["feature_cols"])

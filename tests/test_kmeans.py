@@ -191,3 +191,31 @@ def test_label_share_sums(spark):
     rows = cluster_label_share(assigned).where(F.col("cluster") == 1).collect()
     shares = {r["label"]: r["pct"] for r in rows}
     assert shares["Iris-versicolor"] == pytest.approx(200 / 3) and shares["Iris-virginica"] == pytest.approx(100 / 3)
+
+
+def test_many_features_and_unequal_lengths(spark):
+    """300 features and 30 centroids take the path of small sets; a point of
+    another length is an error and not a wrong distance."""
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(50, 300))
+    pts = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "id long, features array<double>")
+    cents = {c: x[c].tolist() for c in range(30)}
+    want = np.linalg.norm(x[:, None] - x[None, :30], axis=2)
+    for r in km.assign(pts, cents).collect():
+        assert r["cluster"] == want[r["id"]].argmin()
+        assert abs(r["distance"] - want[r["id"]].min()) < 1e-9
+    uneven = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0]), (2, [3.0, 4.0, 5.0])], "id long, features array<double>")
+    for job in (lambda: km.assign(uneven, {0: [0.0, 0.0]}).collect(), lambda: km.fit_kmeans(uneven, {0: [0.0, 0.0]}, max_iter=2)):
+        with pytest.raises(Exception, match="features each"):
+            job()
+
+
+def test_weighted_run_is_the_same_in_company(spark):
+    """A seed picks the same rows alone, with other runs, and beside a seed
+    that needs 64 bits."""
+    pts = spark.createDataFrame([(i, [float(i % 37), float(i % 11)]) for i in range(400)], "id long, features array<double>")
+    alone = seed_weighted(pts, 3, 42000126)
+    for others in ({1: 7}, {1: 2**40 + 5}, {1: 7, 2: 2**40 + 5}):
+        together = seed_weighted_many(pts, 3, {0: 42000126, **others})
+        assert together[0].source_ids == alone.source_ids
+        assert all(seed_weighted(pts, 3, s).source_ids == together[r].source_ids for r, s in others.items())
