@@ -14,7 +14,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from centrik.functions.kernels import assign_kernel, pack_runs
+from centrik.functions.kernels import assign_kernel, pack_runs, squared_distances_kernel
 
 
 def squared_distance_to(features: Column, centre: Sequence[float]) -> Column:
@@ -42,3 +42,9 @@ def nearest(features: Column, centroids: Mapping[int, Sequence[float]]) -> Colum
         raise ValueError("no centroids to assign to")
     [(ids, centres)] = pack_runs({0: centroids})
     return F.arrow_udf(assign_kernel(ids, centres), "cluster int, distance double")(features)
+
+
+def squared_distances(features: Column, centroids: Mapping[int, Sequence[float]]) -> Column:
+    """array<double> of squared distances to every centroid, in cluster-id order."""
+    [(_, centres)] = pack_runs({0: centroids})
+    return F.arrow_udf(squared_distances_kernel(centres), "array<double>")(features)

@@ -104,6 +104,21 @@ def assign_kernel(ids: np.ndarray, centres: np.ndarray):
     return fn
 
 
+def squared_distances_kernel(centres: np.ndarray):
+    """Arrow function: feature arrays to their squared distances to every centre."""
+
+    def fn(col: pa.Array) -> pa.Array:
+        x = features_matrix(col, dim=centres.shape[1])
+        acc = np.zeros((x.shape[0], centres.shape[0]))
+        for j in range(centres.shape[1]):
+            diff = x[:, j, None] - centres[None, :, j]
+            acc += diff * diff
+        offsets = np.arange(0, acc.size + 1, centres.shape[0], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(acc.reshape(-1)))
+
+    return fn
+
+
 def _partials(run: int, ids: np.ndarray, pos: np.ndarray, dist: np.ndarray, x: np.ndarray):
     k, d = len(ids), x.shape[1]
     cnt = np.bincount(pos, minlength=k)

@@ -3,8 +3,9 @@
 A category's index is its rank by row count, most frequent 0, ties broken by
 ascending value (code-point order); nulls are not ranked and stay null.
 The index table is built from value counts (a small table: one row per
-distinct value), and joined back to rows with an ordinary equi-join that
-adaptive execution turns into a broadcast when the measured size allows.
+distinct value), written once, and joined back to rows. Up to BROADCAST_VALUES
+values it is broadcast, so rows with a very common value stay where they are;
+a longer table is joined by shuffle, its values being too many to be all hot.
 """
 
 from __future__ import annotations
@@ -14,6 +15,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from centrik.io import write_parquet
+from centrik.session import new_run_dir
+
+# Index tables up to this many values are broadcast (some tens of MB).
+BROADCAST_VALUES = 500_000
+
 
 def category_index_table(df: DataFrame, cols: list[str]) -> DataFrame:
     """(column, value, n, index) for every non-null value of every column."""
@@ -32,10 +39,13 @@ def category_index_table(df: DataFrame, cols: list[str]) -> DataFrame:
 def with_category_indexes(df: DataFrame, cols: list[str], table: DataFrame | None = None) -> DataFrame:
     """Adds `<col>_index` (double, null for null) for every column in `cols`."""
     table = table if table is not None else category_index_table(df, cols)
+    spark = df.sparkSession
+    stored = spark.read.parquet(write_parquet(table, new_run_dir(spark, "category-indexes")))
+    small = stored.count() <= BROADCAST_VALUES
     out = df
     for c in cols:
-        idx = table.where(F.col("column") == F.lit(c)).select(
+        idx = stored.where(F.col("column") == F.lit(c)).select(
             F.col("value").alias(f"_v_{c}"), F.col("index").alias(f"{c}_index")
         )
-        out = out.join(idx, out[c] == idx[f"_v_{c}"], "left").drop(f"_v_{c}")
+        out = out.join(F.broadcast(idx) if small else idx, F.col(c) == F.col(f"_v_{c}"), "left").drop(f"_v_{c}")
     return out

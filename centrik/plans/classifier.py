@@ -57,6 +57,40 @@ def logistic_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(score_rows(spark, data_dir), ["row_id"]).select("row_id", "probability", "prediction")
 
 
+def logistic_penalty_search(
+    spark: SparkSession, data_dir: str, penalties=(0.001, 0.01, 0.1, 1.0), folds: int = 5
+) -> DataFrame:
+    """Cross-validated log loss and accuracy of every penalty, the best marked.
+
+    A row belongs to fold `row_id mod folds` and is judged by the model fitted
+    without that fold. All models are judged in one pass over the rows.
+    """
+    rows = train_rows(spark, data_dir).dropna(subset=[*FEATURES, "y"])
+    rows = rows.withColumn("fold", F.pmod("row_id", F.lit(folds))).persist()
+    try:
+        measures = []
+        for p, penalty in enumerate(penalties):
+            raw = F.lit(None).cast("double")
+            for fold in range(folds):
+                model = fit_logistic(rows.where(F.col("fold") != fold), FEATURES, "y", reg=penalty)
+                raw = F.when(F.col("fold") == fold, model.raw_score()).otherwise(raw)
+            # the loss is ln(1 + e^-m), m being the score counted towards the row's own label
+            margin = F.when(F.col("y") == 1, raw).otherwise(-raw)
+            loss = F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+            measures += [
+                F.avg(loss).alias(f"loss{p}"),
+                F.avg(((raw > 0) == (F.col("y") == 1)).cast("double")).alias(f"accuracy{p}"),
+            ]
+        found = rows.agg(*measures).collect()[0]
+    finally:
+        rows.unpersist()
+    results = [(float(penalty), found[f"loss{p}"], found[f"accuracy{p}"]) for p, penalty in enumerate(penalties)]
+    best = min(results, key=lambda r: (r[1], -r[0]))
+    return spark.createDataFrame(
+        [(*r, r is best) for r in results], "penalty double, log_loss double, accuracy double, best boolean"
+    )
+
+
 def assign_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabelled rows with all four features, assigned to the nearest centroid of set 7079."""
     pts = assemble_features(score_rows(spark, data_dir), FEATURES, "row_id")

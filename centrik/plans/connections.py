@@ -9,11 +9,13 @@ from centrik.io import write_parquet
 from centrik.operators import kmeans as km
 from centrik.operators import profiles
 from centrik.operators.categories import category_index_table, with_category_indexes
+from centrik.functions.distance import nearest
 from centrik.operators.features import assemble_features, binarize
 from centrik.plans import fit_reference
-from centrik.session import list_dirs, new_run_dir, path_exists
+from centrik.session import new_run_dir, table_path
 from centrik.sources import connections as cx
 from centrik.sources.centroids import load_centroid_set
+from centrik.sources.versions import VersionedTable
 
 CATEGORY_COLS = ["x2", "x3", "x4"]
 # The class value that marks normal traffic, trailing dot included.
@@ -59,35 +61,31 @@ def connection_record_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGED_COLS = ["captured_at", *cx.FIELD_NAMES]
 
 
-def merge_feed(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: str) -> str:
-    """Upserts one delivered batch into the stored table keyed by conn_id.
+def merge_feed(spark: SparkSession, table_dir: str, source: str) -> str:
+    """Upserts the delivered files under `source` into the stored table keyed by conn_id.
 
-    Each merge writes a new version folder holding the merged rows and the
-    list of batch ids already merged; merging a batch id again is a no-op,
-    so re-running a merge changes nothing. Earliest delivery wins, and
-    deliveries add up. Returns the folder of the current version.
+    The table remembers which files it holds, so merging the same files again
+    changes nothing, whatever the run, and only new files are read. Earliest
+    delivery wins, and deliveries add up. Returns the current version's folder,
+    with its `rows` and its `files`.
     """
-    versions = [v for v in list_dirs(spark, table_dir) if v.startswith("v") and path_exists(spark, f"{table_dir}/{v}/_DONE")]
-    current = f"{table_dir}/{versions[-1]}" if versions else None
+    table = VersionedTable(spark, table_dir)
+    number, current = table.current() or (0, None)
+    feed = spark.read.schema(cx.CONNECTION_SCHEMA)
+    landed = spark.createDataFrame([(f,) for f in feed.parquet(source).inputFiles()], "file string")
+    known = spark.read.parquet(f"{current}/files") if current else landed.limit(0)
+    new = [r["file"] for r in landed.join(known, "file", "left_anti").collect()]
+    if current and not new:
+        return current
+    rows = cx.first_deliveries(feed.parquet(*new) if new else feed.parquet(source), MERGED_COLS)
     if current:
-        merged_ids = {r["batch_id"] for r in spark.read.parquet(f"{current}/batches").collect()}
-        if batch_id in merged_ids:
-            return current
-        state = spark.read.parquet(f"{current}/rows")
-    else:
-        merged_ids = set()
-        state = None
-    fresh = cx.first_deliveries(batch, MERGED_COLS)
-    if state is not None:
-        fresh = cx.earliest_by_key(state.unionByName(fresh), MERGED_COLS)
-    number = len(versions) + 1
-    target = f"{table_dir}/v{number:06d}"
-    fresh.write.mode("errorifexists").parquet(f"{target}/rows")
-    spark.createDataFrame([(b,) for b in sorted(merged_ids | {batch_id})], "batch_id string").coalesce(1).write.mode(
-        "errorifexists"
-    ).parquet(f"{target}/batches")
-    spark.createDataFrame([(number,)], "version int").coalesce(1).write.mode("errorifexists").parquet(f"{target}/_DONE")
-    return target
+        rows = cx.earliest_by_key(spark.read.parquet(f"{current}/rows").unionByName(rows), MERGED_COLS)
+
+    def write(folder: str) -> None:
+        write_parquet(rows, f"{folder}/rows")
+        write_parquet(known.union(spark.createDataFrame([(f,) for f in new], "file string")), f"{folder}/files")
+
+    return table.commit(number + 1, write)
 
 
 def deduped_view(rows: DataFrame) -> DataFrame:
@@ -100,10 +98,11 @@ def deduped_view(rows: DataFrame) -> DataFrame:
     )
 
 
-def connection_feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each connection once, first delivery winning, merged into a stored table."""
-    table = new_run_dir(spark, "connections-merged")
-    current = merge_feed(spark, table, cx.read_connections(spark, data_dir), "connections")
+def connection_feed_dedupe(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Each connection once, first delivery winning, merged into the table
+    stored under `table_dir` (a new table if none is named)."""
+    table = table_dir or new_run_dir(spark, "connections-merged")
+    current = merge_feed(spark, table, table_path(data_dir, "connections"))
     return deduped_view(spark.read.parquet(f"{current}/rows"))
 
 
@@ -128,7 +127,10 @@ TRAFFIC_COLS = ["x23", "x24", "x32", "x33"]
 def connection_traffic_clusters(spark: SparkSession, data_dir: str, max_iter: int = 10) -> DataFrame:
     """Fit from set 7092 on four traffic counters; class mix of each cluster."""
     recs = deduped(spark, data_dir, ["x42", *TRAFFIC_COLS])
-    pts = assemble_features(recs, TRAFFIC_COLS, "conn_id", "x42")
+    # written once: the fit and the class mix both read the deduplicated points
+    pts = spark.read.parquet(
+        write_parquet(assemble_features(recs, TRAFFIC_COLS, "conn_id", "x42"), new_run_dir(spark, "traffic-points"))
+    )
     fit = km.fit_kmeans(pts, load_centroid_set(spark, data_dir, 7092), max_iter)
     shares = profiles.cluster_label_share(km.final_assignments(pts, fit))
     return shares.select(
@@ -142,6 +144,38 @@ def connection_traffic_clusters(spark: SparkSession, data_dir: str, max_iter: in
     )
 
 
+def traffic_drift_daily(spark: SparkSession, data_dir: str, set_id: int = 7092) -> DataFrame:
+    """Per UTC capture day and traffic cluster: records, share, and how far the
+    day's mix moved from that of the latest earlier day.
+
+    Connections are reduced to one row per day and cluster before any window,
+    so the windows only ever see days times clusters.
+    """
+    cents = load_centroid_set(spark, data_dir, set_id)
+    recs = deduped(spark, data_dir, ["captured_at", *TRAFFIC_COLS]).dropna(subset=TRAFFIC_COLS)
+    near = nearest(F.array(*[F.col(c).cast("double") for c in TRAFFIC_COLS]), cents)
+    placed = recs.select(
+        F.date_from_unix_date(F.floor(F.unix_seconds("captured_at") / F.lit(86400)).cast("int")).alias("day"),
+        near.alias("a"),
+    )
+    one_row = placed.groupBy("day").agg(
+        F.count(F.lit(1)).alias("total"),
+        *[F.count_if(F.col("a.cluster") == c).alias(f"n{c}") for c in cents],
+        *[F.avg(F.when(F.col("a.cluster") == c, F.col("a.distance"))).alias(f"m{c}") for c in cents],
+    )
+    cells = F.array(
+        *[
+            F.struct(F.lit(c).alias("cluster"), F.col(f"n{c}").alias("n"), F.col(f"m{c}").alias("mean_distance"))
+            for c in sorted(cents)
+        ]
+    )
+    daily = one_row.select("day", "total", F.inline(cells)).withColumn("share", F.col("n") / F.col("total"))
+    before = F.lag("share").over(Window.partitionBy("cluster").orderBy("day"))
+    changed = daily.withColumn("change", F.col("share") - before)
+    drift = F.sum(F.abs("change")).over(Window.partitionBy("day")) / F.lit(2.0)
+    return changed.select("day", "cluster", "n", "share", "mean_distance", "change", drift.alias("drift"))
+
+
 OUTLIER_COLS = ["x1", "x5", "x6", "x23", "x24", "x32", "x33"]
 
 
@@ -278,3 +312,24 @@ CONNECTION_TRAFFIC_CLUSTERS_SQL = fit_reference.fit_label_share_sql(
     10,
     "class",
 )
+
+
+TRAFFIC_DRIFT_DAILY_SQL = first_delivery_sql(["captured_at", *TRAFFIC_COLS]) + """,
+c AS (SELECT cluster, centroid AS c FROM start_centroids WHERE set_id = 7092),
+near AS (
+  SELECT conn_id, (captured_at AT TIME ZONE 'UTC')::DATE AS day, cluster,
+         sqrt((x23-c[1])*(x23-c[1]) + (x24-c[2])*(x24-c[2]) + (x32-c[3])*(x32-c[3]) + (x33-c[4])*(x33-c[4])) AS d
+  FROM firsts, c
+  WHERE x23 IS NOT NULL AND x24 IS NOT NULL AND x32 IS NOT NULL AND x33 IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY d, cluster) = 1
+),
+cells AS (
+  SELECT days.day, c.cluster, count(near.d) AS n, avg(near.d) AS mean_distance
+  FROM (SELECT DISTINCT day FROM near) days CROSS JOIN c LEFT JOIN near ON near.day = days.day AND near.cluster = c.cluster
+  GROUP BY ALL
+),
+shares AS (SELECT *, n / sum(n) OVER (PARTITION BY day) AS share FROM cells),
+changes AS (SELECT *, share - lag(share) OVER (PARTITION BY cluster ORDER BY day) AS change FROM shares)
+SELECT day, cluster, n, share, mean_distance, change, sum(abs(change)) OVER (PARTITION BY day) / 2 AS drift
+FROM changes
+"""

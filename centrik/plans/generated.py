@@ -22,7 +22,8 @@ def specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gen.grid_centres(gen.valid_specs(specs(spark, data_dir)))
+    """Centres of every spec that is valid but for its noise ratio, which plays no part."""
+    return gen.grid_centres(gen.valid_specs(specs(spark, data_dir).withColumn("noise_ratio", F.lit(0.0))))
 
 
 def normal_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def normal_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gaussian_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled Gaussian points of every valid spec (noise ignored)."""
-    return gen.gaussian_points(gen.valid_specs(specs(spark, data_dir)))
+    return gen.gaussian_points(gen.valid_specs(specs(spark, data_dir).withColumn("noise_ratio", F.lit(0.0))))
 
 
 def grid_noise_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ def balanced_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_spec_folders(points: DataFrame, spec_names: DataFrame, path: str) -> str:
-    """Writes `v1,...,vd,label` lines, one folder per spec (named by the spec).
+    """Writes `v1,...,vd,label` lines, one folder per spec (by id, then name:
+    names may repeat).
 
     Generated rows already arrive in (spec, point_index) order, each task
     holding a contiguous run; sorting within the task keeps it, so the part
@@ -56,10 +58,27 @@ def write_spec_folders(points: DataFrame, spec_names: DataFrame, path: str) -> s
     if path_exists(spark, path):
         raise FileExistsError(f"target folder already exists: {path}")
     named = points.join(spec_names, "spec_id", "inner")
-    lines = named.sortWithinPartitions("name", "point_index").select(
-        "name", format_point_lines(named).alias("value")
+    lines = named.sortWithinPartitions("spec_id", "name", "point_index").select(
+        "spec_id", "name", format_point_lines(named).alias("value")
     )
-    lines.write.mode("errorifexists").partitionBy("name").text(path)
+    lines.write.mode("errorifexists").partitionBy("spec_id", "name").text(path)
+    return path
+
+
+def generate_set(
+    spark: SparkSession, name: str, n: int, k: int, dim: int, std: float, out_dir: str, seed: int = DEFAULT_SEED
+) -> str:
+    """Draws one clustered point set and writes it as the text folder
+    `<out_dir>/<name>.csv`; returns that folder. Fails if it exists."""
+    if n < 1 or k < 1 or not 1 <= dim <= gen.GRID_SIZE or std < 0:
+        raise ValueError(f"need n >= 1, k >= 1, dim from 1 to {gen.GRID_SIZE} and std >= 0")
+    path = f"{out_dir}/{name}.csv"
+    if path_exists(spark, path):
+        raise FileExistsError(f"target folder already exists: {path}")
+    schema = "spec_id long, n_points long, n_clusters int, dim int, std double, seed long"
+    points = gen.gaussian_points(spark.createDataFrame([(0, n, k, dim, float(std), seed)], schema))
+    lines = points.sortWithinPartitions("point_index").select(format_point_lines(points).alias("value"))
+    lines.write.mode("errorifexists").text(path)
     return path
 
 

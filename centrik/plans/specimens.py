@@ -19,7 +19,14 @@ from centrik.operators.features import assemble_features, pair_or_null, with_uni
 from centrik.operators.fit_state import load_fit, save_round
 from centrik.operators.models import fit_ml_kmeans
 from centrik.operators.seeding import seed_random, seed_weighted, seeds_frame
-from centrik.operators.studies import chained_rounds, cluster_count_sweep, restart_study
+from centrik.operators.studies import (
+    chained_rounds,
+    cluster_count_sweep,
+    restart_study,
+    run_seed,
+    squared_errors,
+    stopped_at,
+)
 from centrik.plans import fit_reference
 from centrik.session import new_run_dir
 from centrik.sources.centroids import load_centroid_set
@@ -300,16 +307,49 @@ def cluster_count_sweep_job(spark: SparkSession, data_dir: str, seed: int = DEFA
     pts = specimen_points(spark, data_dir)
     ks = list(range(1, 11))
     fits = cluster_count_sweep(pts, ks, 20, seed)
-    f = F.col("features")
-    sse_cols = []
-    for k in ks:
-        a = km.nearest(f, fits[k].centroids)
-        sse_cols.append(F.sum(a["distance"] * a["distance"]).alias(f"sse{k}"))
-    sse = pts.agg(*sse_cols).collect()[0]
-    rows = [(k, fits[k].iterations, fits[k].last.clusters, fits[k].score, float(sse[f"sse{k}"] or 0.0)) for k in ks]
+    sse = squared_errors(pts, fits)
+    rows = [(k, fits[k].iterations, fits[k].last.clusters, fits[k].score, sse[k]) for k in ks]
     return spark.createDataFrame(rows, "k int, iterations int, clusters int, score double, sse double")
 
 
+def cluster_count_sweep_random(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The sweep over k = 1..10 from uniformly drawn rows, each k with its own
+    draw; `seed_ids` names the rows a fit started from."""
+    pts = specimen_points(spark, data_dir)
+    seeds = {k: seed_random(pts, k, run_seed(seed, k)) for k in range(1, 11)}
+    fits = km.fit_many(pts, seeds, 20)
+    sse = squared_errors(pts, fits)
+    rows = [
+        (k, [s.source_ids[c] for c in sorted(s)], fits[k].iterations, fits[k].last.clusters, fits[k].score, sse[k])
+        for k, s in seeds.items()
+    ]
+    schema = "k int, seed_ids array<bigint>, iterations int, clusters int, score double, sse double"
+    return spark.createDataFrame(rows, schema)
+
+
+def kmeans_fit_tolerance(
+    spark: SparkSession, data_dir: str, tolerances=(0.0001, 0.001, 0.01), set_id: int = 7014, max_iter: int = 20
+) -> DataFrame:
+    """What stopping at a relative tolerance gives and saves, per tolerance.
+
+    All rules see the same rounds and only differ in where they stop, so one
+    fit to the exact rule holds every other fit as its first rounds.
+    """
+    exact = km.fit_kmeans(specimen_points(spark, data_dir), load_centroid_set(spark, data_dir, set_id), max_iter)
+    rows = []
+    for tol in tolerances:
+        fit = stopped_at(exact, tol)
+        saved = exact.iterations - fit.iterations
+        rows += [
+            (float(tol), *row, exact.iterations, exact.score, saved) for row in fit.summary_rows()
+        ]
+    schema = (
+        "tolerance double, cluster int, centroid array<double>, size bigint, mean_distance double, iterations int,"
+        " score double, converged boolean, exact_iterations int, exact_score double, iterations_saved int"
+    )
+    return spark.createDataFrame(rows, schema)
+
+
 # --- Spark ML k-means -------------------------------------------------------------
 
 

@@ -78,12 +78,29 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in `path`, sorted (empty when it does not exist)."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile())
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Creates an empty file; fails if it exists."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(jpath, False).close()
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Repartitions a frame that has fewer partitions than the cluster has cores.
 
     Small inputs (one file, one split) would otherwise run every later stage
     as a single task. Large inputs already have many splits and pass through
-    untouched, so this never adds a shuffle at scale.
+    untouched, so this never adds a shuffle at scale. Meant for plain table
+    scans: counting the partitions of a plan that shuffles would run it.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism

@@ -8,7 +8,7 @@ partial or mixed-dimension set.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centrik.sources.tables import read_table
@@ -16,7 +16,8 @@ from centrik.sources.tables import read_table
 _FINITE_LIMIT = 1.7976931348623157e308
 
 
-def _finite(x):
+def is_finite(x: Column) -> Column:
+    """True for a number that is neither null, NaN nor infinite; never null."""
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) <= F.lit(_FINITE_LIMIT))
 
 
@@ -30,8 +31,9 @@ def check_centroid_sets(sets: DataFrame) -> DataFrame:
     n = F.size("centroid")
     per_row = (
         F.when(F.col("centroid").isNull() | (n < 1), F.lit("empty_centroid"))
-        .when(~F.forall("centroid", _finite), F.lit("non_finite"))
+        .when(~F.forall("centroid", is_finite), F.lit("non_finite"))
     )
+    embedding_cols = F.col("feature_cols") == F.array(F.lit("embedding"))
     staged = sets.withColumn("_row_reason", per_row).withColumn("_len", n)
     staged = (
         staged.withColumn("_row_bad", F.min(F.col("_row_reason")).over(w))
@@ -39,16 +41,16 @@ def check_centroid_sets(sets: DataFrame) -> DataFrame:
         .withColumn("_len_hi", F.max("_len").over(w))
         .withColumn("_rows", F.count(F.lit(1)).over(w))
         .withColumn("_ids", F.size(F.collect_set("cluster").over(w)))
+        .withColumn("_miscounted", F.bool_or(~embedding_cols & (F.col("_len") != F.size("feature_cols"))).over(w))
     )
-    embedding_cols = F.col("feature_cols") == F.array(F.lit("embedding"))
     reason = (
         F.when(F.col("_row_bad").isNotNull(), F.col("_row_bad"))
         .when(F.col("_len_lo") != F.col("_len_hi"), F.lit("mixed_length"))
         .when(F.col("_ids") != F.col("_rows"), F.lit("duplicate_cluster"))
-        .when(~embedding_cols & (F.col("_len") != F.size("feature_cols")), F.lit("feature_count"))
+        .when(F.col("_miscounted"), F.lit("feature_count"))
     )
     return staged.withColumn("reason", reason).drop(
-        "_row_reason", "_len", "_row_bad", "_len_lo", "_len_hi", "_rows", "_ids"
+        "_row_reason", "_len", "_row_bad", "_len_lo", "_len_hi", "_rows", "_ids", "_miscounted"
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from centrik.session import table_path
+from centrik.sources.typed_csv import read_typed_csv
 
 STRING_FIELDS = [2, 3, 4, 42]
 INT_FIELDS = [1, *range(5, 25), 32, 33]
@@ -52,8 +53,10 @@ def read_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_connection_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless 42-field connection records (the classic text layout)."""
-    return spark.read.schema(RECORD_SCHEMA).csv(path, header=False)
+    """Headerless 42-field connection records (the classic text layout); empty
+    text counts as missing."""
+    records = read_typed_csv(spark, path, RECORD_SCHEMA)
+    return records.withColumns({f"x{i}": F.nullif(F.col(f"x{i}"), F.lit("")) for i in STRING_FIELDS})
 
 
 def hour_window(ts: str = "captured_at") -> Column:

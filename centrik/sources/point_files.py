@@ -28,7 +28,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from centrik.session import checkpoint_root, spread
+from centrik.io import write_parquet
+from centrik.session import new_run_dir
 
 # Characters stripped from both ends of every field.
 STRIP_CHARS = " \t\r\n"
@@ -181,15 +182,19 @@ def classify_lines(lines: DataFrame, dataset_col: Column | None = None) -> DataF
     valid line and for a skipped (null or empty) line.
     """
     ds = dataset_col if dataset_col is not None else dataset_of(F.col("file_name"))
-    staged = spread(lines).withColumn("dataset", ds).withColumn(
+    staged = lines.withColumn("dataset", ds).withColumn(
         "skipped", F.col("line").isNull() | (F.col("line") == F.lit(""))
     )
-    # parsed once and written to the checkpoint folder: the dimension
-    # aggregate, the validity join and the numbering all read it
-    checkpoint_root(staged.sparkSession)
-    parsed = parse_lines(staged).checkpoint(eager=True)
+    # parsed once and written as columns: the dimension aggregate, the validity
+    # join and the numbering each read only what they need
+    spark = lines.sparkSession
+    parsed = spark.read.parquet(write_parquet(parse_lines(staged), new_run_dir(spark, "parsed-lines")))
     dims = dataset_dimensions(parsed.where(~F.col("skipped")))
-    joined = parsed.join(dims, "dataset", "left")
+    # lines meet their data set's dimension block by block, so that a large
+    # data set is never brought to one task
+    blocked = parsed.withColumn("_blk", file_block())
+    block_dims = blocked.select("dataset", "_blk").distinct().join(dims, "dataset", "left")
+    joined = blocked.join(block_dims, ["dataset", "_blk"], "left").drop("_blk")
     reason = F.when(~F.col("skipped"), F.coalesce(
         F.col("parse_reason"), F.when(F.col("n_features") != F.col("dim"), F.lit("ragged"))
     ))
@@ -249,8 +254,11 @@ def dataset_profile(classified: DataFrame) -> DataFrame:
     )
 
 
-def read_point_folder(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Text files under `path` as point lines, in file order.
+def read_point_folder(
+    spark: SparkSession, path: str, schema: str | None = None, file_pattern: str | None = None
+) -> DataFrame:
+    """Text files under `path` as point lines, in file order. With `file_pattern`,
+    only files whose names match it, from any folder below `path`.
 
     Returns (line_id, file_name, line_no, line) plus any partition columns.
     Within one split Spark reads lines in order, so a line's order key is
@@ -258,6 +266,8 @@ def read_point_folder(spark: SparkSession, path: str, schema: str | None = None)
     key without bringing a file to one task.
     """
     reader = spark.read.schema(schema) if schema else spark.read
+    if file_pattern:
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", file_pattern)
     raw = reader.text(path)
     extra = [c for c in raw.columns if c != "value"]
     raw = raw.select(

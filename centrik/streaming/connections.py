@@ -10,9 +10,10 @@ result is grouped on (conn_id, or hour and service) and appended to an
 exactly-once batch log; results are merged on read. The stream itself keeps
 no unbounded state, records count however late they arrive, and
 re-deliveries are never counted twice because every distinct count is taken
-over conn_id at merge time. The one exception is per-connection scoring,
-which must write each connection exactly once as it arrives: it keeps one
-flag per conn_id in the state store (applyInPandasWithState).
+over conn_id at merge time. The exceptions are per-connection scoring, which
+must write each connection exactly once as it arrives, and the running
+centroids, which must count it once: they keep one flag per conn_id in the
+state store.
 """
 
 from __future__ import annotations
@@ -195,6 +196,9 @@ def stream_minibatch_kmeans(
     """Keeps traffic centroids current: each micro-batch moves every centroid to
     the running mean of all points assigned to it so far.
 
+    A connection counts once, however often and late it is delivered again:
+    the stream drops conn_ids that it has seen before a batch is formed.
+
     The centroid table after each batch is written to the batch log keyed by
     batch id, so a replayed batch reuses its committed result and the model
     after a restart is the one after the last committed batch.
@@ -212,8 +216,7 @@ def stream_minibatch_kmeans(
         if log.committed(batch_id):
             return
         cents, weights = latest()
-        recs = first_deliveries(batch, TRAFFIC_COLS)
-        pts = assemble_features(recs, TRAFFIC_COLS, "conn_id")
+        pts = assemble_features(batch, TRAFFIC_COLS, "conn_id")
         aggs = round_aggregates(pts, {0: cents}, len(TRAFFIC_COLS))[0]
         for c, (size, _total, sums) in aggs.items():
             w = weights[c]
@@ -222,7 +225,8 @@ def stream_minibatch_kmeans(
         rows = [(batch_id, c, cents[c], weights[c]) for c in sorted(cents)]
         log.write(spark.createDataFrame(rows, CENTROID_STATE_SCHEMA), batch_id)
 
-    run_batches(feed_stream(spark, source_dir, files_per_batch), f"{state_dir}/checkpoint", handle)
+    stream = feed_stream(spark, source_dir, files_per_batch).select("conn_id", *TRAFFIC_COLS).dropDuplicates(["conn_id"])
+    run_batches(stream, f"{state_dir}/checkpoint", handle)
     paths = log.paths()
     if not paths:
         return spark.createDataFrame(

@@ -90,13 +90,16 @@ def test_ml_kmeans_points_go_to_nearest_centre(spark, sf001):
         assert r["cluster"] == best
 
 
-def test_feed_merge_is_idempotent(spark, sf001):
+def test_feed_merge_counts_every_file_once(spark, sf001):
     conns = read_connections(spark, sf001)
-    table = new_run_dir(spark, "test-merge")
-    first = connections.merge_feed(spark, table, conns.where(F.col("conn_id") % 2 == 0), "evens")
-    again = connections.merge_feed(spark, table, conns.where(F.col("conn_id") % 2 == 0), "evens")
-    assert first == again
-    final = connections.merge_feed(spark, table, conns.where(F.col("conn_id") % 2 == 1), "odds")
+    landing, table = new_run_dir(spark, "test-landing"), new_run_dir(spark, "test-merge")
+    conns.where(F.col("conn_id") % 2 == 0).write.parquet(landing)
+    first = connections.merge_feed(spark, table, landing)
+    assert connections.merge_feed(spark, table, landing) == first
+    # a stop before the commit leaves a folder that no later merge reads or meets
+    conns.limit(5).write.parquet(f"{table}/versions/000000002-stopped/rows")
+    conns.where(F.col("conn_id") % 2 == 1).write.mode("append").parquet(landing)
+    final = connections.merge_feed(spark, table, landing)
     merged = spark.read.parquet(f"{final}/rows")
     assert merged.count() == conns.select("conn_id").distinct().count()
     assert merged.agg(F.sum("deliveries")).collect()[0][0] == conns.count()
