@@ -214,12 +214,12 @@ def weighted_pick_kernel(chosen: Mapping[int, np.ndarray], power: float, group_c
     """mapInArrow function for one round of distance-weighted seeding.
 
     `chosen` maps a run number to the matrix of seeds chosen so far; column
-    `u{run}` holds that run's keyed uniform draw for the row. Each row's key
+    `u` is an array with each run's keyed uniform draw for the row. Each row's key
     is -ln(u) / D**power (D = distance to the nearest chosen seed; rows at
     D = 0 cannot win). Each batch emits only its smallest key per run, so the
     candidates that reach the final aggregate are one per run per batch.
-    With `group_col`, run r only considers rows whose group is `groups[r]`,
-    and every row's draw is in column `u`.
+    A run without seeds yet draws uniformly: the smallest u wins. With `group_col`, run r only considers rows whose group is `groups[r]`,
+    and column `u` is the row's one draw.
     """
 
     def fn(batches):
@@ -231,6 +231,11 @@ def weighted_pick_kernel(chosen: Mapping[int, np.ndarray], power: float, group_c
             gvals = batch.column(group_col).to_numpy(zero_copy_only=False) if group_col else None
             out = [[], [], [], []]
             by_group = group_rows(gvals) if gvals is not None else None
+            x, draws = None, batch.column("u")
+            if by_group is None:
+                draws = draws.flatten().to_numpy().reshape(batch.num_rows, -1)
+            else:
+                draws = draws.to_numpy()[:, None]
             for r, seeds in chosen.items():
                 if by_group is not None:
                     rows = by_group.get(groups[r])
@@ -238,19 +243,22 @@ def weighted_pick_kernel(chosen: Mapping[int, np.ndarray], power: float, group_c
                         continue
                 else:
                     rows = np.arange(batch.num_rows)
-                x = features_matrix(feats, rows, seeds.shape[1])
-                acc = np.zeros((len(rows), seeds.shape[0]))
-                for j in range(seeds.shape[1]):
-                    diff = x[:, j, None] - seeds[None, :, j]
-                    acc += diff * diff
-                d = np.sqrt(acc).min(axis=1)
-                u_col = "u" if group_col else f"u{r}"
-                u = batch.column(u_col).to_numpy(zero_copy_only=False)[rows]
+                if x is None or by_group is not None:
+                    x = features_matrix(feats, rows, seeds.shape[1] if len(seeds) else None)
+                if len(seeds):
+                    acc = np.zeros((len(rows), seeds.shape[0]))
+                    for j in range(seeds.shape[1]):
+                        diff = x[:, j, None] - seeds[None, :, j]
+                        acc += diff * diff
+                    d = np.sqrt(acc).min(axis=1)
+                else:
+                    d = np.ones(len(rows))
+                u = draws[rows, 0 if by_group is not None else r]
                 ok = d > 0
                 if not ok.any():
                     continue
                 w = d[ok] if power == 1 else d[ok] ** power
-                key = -np.log(u[ok]) / w
+                key = -np.log(u[ok]) / w if len(seeds) else u
                 cand_ids = ids[rows][ok]
                 best = np.lexsort((cand_ids, key))[0]
                 out[0].append(r)
