@@ -27,6 +27,7 @@ ARCHIVE_BYTES = 16 << 20
 READ_BYTES = 1 << 16
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_URN = "urn:x-page:"
+NO_ID = "none"  # stands for the id in the URN of a page without one
 WRITTEN = "1970-01-01T00:00:00Z"  # pages carry no capture time; archives stay reproducible
 
 
@@ -46,18 +47,27 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _page_uri(url: str | None, page_id: int) -> str:
-    return re.sub(r"[^!-~]", lambda m: "".join(f"%{b:02X}" for b in m[0].encode()), url) if url else f"{PAGE_URN}{page_id}"
+def _page_urn(page_id: int | None) -> str:
+    return f"{PAGE_URN}{NO_ID if page_id is None else page_id}"
 
 
-def page_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def _page_of(record_id: str) -> int | None:
+    name = record_id.removeprefix(f"<{PAGE_URN}").removesuffix(">")
+    return None if name == NO_ID else int(name)
+
+
+def _page_uri(url: str | None, page_id: int | None) -> str:
+    return re.sub(r"[^!-~]", lambda m: "".join(f"%{b:02X}" for b in m[0].encode()), url) if url else _page_urn(page_id)
+
+
+def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """A response record of a page, or a revisit record without its payload if
     another page has the same; as a gzip member."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     fields = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
-        ("WARC-Record-ID", f"<{PAGE_URN}{page_id}>"),
+        ("WARC-Record-ID", f"<{_page_urn(page_id)}>"),
         ("WARC-Date", WRITTEN),
         ("WARC-Target-URI", _page_uri(url, page_id)),
         ("WARC-Payload-Digest", f"sha1:{payload_digest(payload)}"),
@@ -163,7 +173,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, archive_by
     archives of about `archive_bytes` each, or one longer record.
 
     A null html is an empty payload and a null url becomes a page URN. Rows
-    that repeat a page each get a record. A null page_id is an error.
+    that repeat a page each get a record. A page without page_id is always a
+    response, and reads back without one.
 
     Spark's text writer ends every file with a separator. Here that is a zero
     byte, the last byte of any gzip member below 16 MiB; after a larger record
@@ -181,8 +192,6 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, archive_by
         for batch in batches:
             for row in range(batch.num_rows):
                 page_id, url, html, refers_to = (c[row].as_py() for c in batch.columns)
-                if page_id is None:
-                    raise ValueError("a page without page_id cannot be archived")
                 archive += page_record(page_id, url, html or b"", refers_to)
                 if len(archive) >= archive_bytes:
                     yield out(archive)
@@ -208,7 +217,6 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("html", pa.binary())])
-        number = re.compile(rf"<{PAGE_URN}(-?\d+)>")
         for batch in batches:
             for archive in batch.column(0):
                 rows, size = [], 0
@@ -217,11 +225,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     http = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
                     refers_to = record.fields.get("WARC-Refers-To")
                     rows.append({
-                        "page_id": int(number.fullmatch(record.fields["WARC-Record-ID"])[1]),
+                        "page_id": _page_of(record.fields["WARC-Record-ID"]),
                         "payload_bytes": int(http["Content-Length"]),
                         "payload_digest": record.fields["WARC-Payload-Digest"].removeprefix("sha1:"),
                         "record_type": record.fields["WARC-Type"],
-                        "refers_to": int(number.fullmatch(refers_to)[1]) if refers_to else None,
+                        "refers_to": _page_of(refers_to) if refers_to else None,
                         "html": None if refers_to else payload,
                     })
                     size += len(payload)
