@@ -214,12 +214,13 @@ def weighted_pick_kernel(chosen: Mapping[int, np.ndarray], power: float, group_c
     """mapInArrow function for one round of distance-weighted seeding.
 
     `chosen` maps a run number to the matrix of seeds chosen so far; column
-    `u` is an array with each run's keyed uniform draw for the row. Each row's key
-    is -ln(u) / D**power (D = distance to the nearest chosen seed; rows at
+    `u` is an array with each run's keyed uniform draw for the row. Each row's
+    key is -ln(u) / D**power (D = distance to the nearest chosen seed; rows at
     D = 0 cannot win). Each batch emits only its smallest key per run, so the
     candidates that reach the final aggregate are one per run per batch.
-    A run without seeds yet draws uniformly: the smallest u wins. With `group_col`, run r only considers rows whose group is `groups[r]`,
-    and column `u` is the row's one draw.
+    A run without seeds yet draws uniformly: the smallest u wins. With
+    `group_col`, run r only considers rows whose group is `groups[r]`, and
+    column `u` is the row's one draw.
     """
 
     def fn(batches):
