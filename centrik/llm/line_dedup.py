@@ -1,16 +1,20 @@
 """Removes passages that repeat across documents, by windows of three lines.
 
-Each document is a list of lines; a long line counts as several, one for each
-sentence or few short ones, so that passages set into running text are found
-too. Every three consecutive lines are hashed. Where a window occurs more than
-once in the whole table, only its first occurrence stays; the lines that later
+Each document is a list of parts: its lines, cut further at places that a hash
+of the words beside them selects, after sentences where it can. Only the words around a place decide
+whether it is a cut, so a passage is cut alike wherever it stands, in running
+text too. Every three consecutive lines are hashed, and so are the shortest runs
+of three parts or more that have 20 words. Where such a window occurs more than
+once in the whole table, only its first occurrence stays; the parts that later
 occurrences cover are merged and removed.
+
+Any 50 words in a row hold a window, so that no repeated passage of that length
+is missed. Up to 12 words at either end of it can stay if no line begins or ends
+there.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,108 +23,149 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from centrik.llm.batches import fresh_name
+from centrik.llm.batches import column_values, fresh_name, plain_strings, scramble, text_slices
 from centrik.session import new_run_dir
 from centrik.sources.tables import read_table
 
 WINDOW = 3
-LONG_LINE = 300  # characters from which a line is cut at sentence ends
-LEAST_PART = 40  # characters that a part of a long line has at least
-SENTENCE_END = re.compile(r"[.!?]\s+")
+LEAST_WORDS = 20  # words of a window that is not three whole lines
+REACH = 12  # places between words of which one at least is a cut
+SLICE_BYTES = 2 << 20  # text that is cut at once
+FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # odd, one for each half of a hash
+
+
+def _selected(words: np.ndarray, group: np.ndarray, sentence: np.ndarray) -> np.ndarray:
+    """Words before which their line is cut: of every 12 places between words
+    of one line, a sentence's end if there is one, and that with the smallest
+    hash of the words beside it."""
+    n = len(words) - REACH
+    if n < 1:
+        return np.zeros(0, np.int64)
+    beside = (scramble(words[1:] + scramble(words[:-1])) >> np.uint64(1)) | ((~sentence[1:]).astype(np.uint64) << np.uint64(63))
+    last = np.uint64(0xFFFFFFFF)
+    # The place in the lower half settles ties and tells which was smallest.
+    least = (beside & ~last) | (last - np.arange(1, len(words), dtype=np.uint64))
+    two = np.minimum(least[:-1], least[1:])
+    four = np.minimum(two[:-2], two[2:])
+    eight = np.minimum(four[:-4], four[4:])
+    twelve = np.minimum(eight[:n], four[8 : 8 + n])
+    return np.unique(last - (twelve[group[:n] == group[REACH:]] & last)).astype(np.int64)
+
+
+def cut_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Byte offsets of all parts (one more than parts) and of all texts, each
+    word's hash and part, and whether it is the first of its line."""
+    data, offsets = column_values(texts)
+    white = np.zeros(256, dtype=bool)
+    white[[9, 10, 11, 12, 13, 32]] = True
+    inner = ~white[data]
+    before = np.append(False, inner[:-1])[: len(data)]
+    before[offsets[:-1][offsets[:-1] < len(data)]] = False
+    starts = np.flatnonzero(inner & ~before)
+    lines = np.union1d(offsets, np.flatnonzero(data == 10) + 1)
+    if not len(starts):
+        return lines, offsets, np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
+    # A word's hash is the sum of its bytes, each scrambled with its place.
+    sizes = np.diff(np.append(starts, len(data)))
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, sizes)
+    letters = scramble((place.astype(np.uint64) << np.uint64(8)) | data[starts[0] :]) * inner[starts[0] :]
+    words = scramble(np.add.reduceat(letters, starts - starts[0]))
+    begins = np.zeros(len(data) + 1, dtype=bool)
+    begins[starts] = True
+    ends = np.flatnonzero(inner & (~np.append(inner[1:], False) | begins[1:]))
+    line = np.searchsorted(lines, starts, side="right")
+    first = np.append(True, line[1:] != line[:-1])
+    after_sentence = np.append(True, np.isin(data[ends[:-1]], np.frombuffer(b".!?", np.uint8)))
+    cut = first.copy()
+    cut[_selected(words, np.cumsum(first), after_sentence)] = True
+    parts = np.union1d(lines, starts[cut & ~first])
+    return parts, offsets, words, np.searchsorted(parts, starts, side="right") - 1, first
 
 
 def split_lines(text: str) -> list[str]:
-    """The text in parts that join to the same text: its lines, the long ones
-    cut after sentences.
-
-    Whether a sentence's end is a cut depends on that sentence only, so a
-    passage is cut alike wherever it stands.
-    """
-    parts = []
-    for line in re.findall(r"[^\n]*\n|[^\n]+", text):
-        start = before = 0
-        if len(line) >= LONG_LINE:
-            for end in SENTENCE_END.finditer(line):
-                if end.end() - before >= LEAST_PART:
-                    parts.append(line[start : end.end()])
-                    start = end.end()
-                before = end.end()
-        if start < len(line):
-            parts.append(line[start:])
-    return parts
-
-
-def windows(text: str) -> tuple[list[int], bytes]:
-    """Line numbers of each window (three in a row for each) and the windows'
-    16-byte hashes end to end. Blank lines and white space around lines do not
-    count."""
-    lines = [(n, s.encode()) for n, p in enumerate(split_lines(text)) if (s := p.strip())]
-    numbers, hashes = [], []
-    for k in range(len(lines) - WINDOW + 1):
-        window = lines[k : k + WINDOW]
-        numbers += [n for n, _ in window]
-        hashes.append(hashlib.blake2b(b"\n".join([s for _, s in window]), digest_size=16).digest())
-    return numbers, b"".join(hashes)
+    """The text in parts that join to the same text."""
+    parts = cut_texts(pa.array([text]))[0]
+    data = text.encode()
+    return [data[a:b].decode() for a, b in zip(parts[:-1], parts[1:])]
+
+
+def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's text, its first and last part (numbered within the text)
+    and its hash in two numbers. Blank lines and white space do not count."""
+    parts, offsets, words, part, first = cut_texts(texts)
+    start = np.flatnonzero(np.diff(part, prepend=-1))  # first words of parts that have any
+    n = len(start)
+    at = np.append(start, len(words))
+    part = part[start]
+    text = np.searchsorted(offsets, parts[part], side="right") - 1
+    # The shortest window from each part on, the shortest up to each, and lines.
+    k = np.arange(n)
+    upto = np.maximum(k + WINDOW, np.searchsorted(at, at[:-1] + LEAST_WORDS))
+    since = np.minimum(k + 1 - WINDOW, np.searchsorted(at, at[1:] - LEAST_WORDS, side="right") - 1)
+    lines = np.append(np.flatnonzero(first[start]), n)
+    a = np.concatenate([k, since, lines[:-WINDOW]])
+    b = np.concatenate([upto, k + 1, lines[WINDOW:]])
+    inside = (a >= 0) & (b <= n)
+    a, b = a[inside], b[inside]
+    a, b = np.divmod(np.unique((a * (n + 1) + b)[text[a] == text[b - 1]]), n + 1)
+    hashes = np.empty((len(a), 2), dtype=np.int64)
+    for half, factor in enumerate(FACTORS):
+        # Sums over words times powers, divided by the power of the first word.
+        value = scramble(words + np.uint64(factor))
+        powers, back = (np.cumprod(np.append(np.uint64(1), np.full(len(words), f, dtype=np.uint64))) for f in (factor, pow(factor, -1, 1 << 64)))
+        sums = np.append(np.uint64(0), np.cumsum(value * powers[:-1]))
+        hashes[:, half] = scramble((sums[at[b]] - sums[at[a]]) * back[at[a]]).view(np.int64)
+    zero = np.searchsorted(parts, offsets)[text[a]]
+    return text[a], part[a] - zero, part[b - 1] - zero, hashes
 
 
 def list_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """A row for each window of each document: id, lines (numbers of its three
-    lines) and its hash in two numbers."""
+    """A row for each window of each document: id, its first and last part and
+    its hash in two numbers."""
     src = docs.where(F.col(f"`{id_col}`").isNotNull()).select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    schema = T.StructType([src.schema["id"], *[T.StructField(c, T.IntegerType()) for c in ("line1", "line2", "line3")], *[T.StructField(c, T.LongType()) for c in ("hash1", "hash2")]])
+    schema = T.StructType([src.schema["id"], *[T.StructField(c, T.IntegerType()) for c in ("line1", "line3")], *[T.StructField(c, T.LongType()) for c in ("hash1", "hash2")]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out(batch: pa.RecordBatch, rows: list[int], lines: list[int], hashes: list[bytes]) -> pa.RecordBatch:
-            numbers = np.array(lines, dtype=np.int32).reshape(-1, WINDOW)
-            pairs = np.frombuffer(b"".join(hashes), dtype=np.int64).reshape(-1, 2)
-            columns = [batch.column(0).take(pa.array(rows, pa.int64())), *[pa.array(numbers[:, k].copy()) for k in range(WINDOW)], *[pa.array(pairs[:, k].copy()) for k in range(2)]]
-            return pa.RecordBatch.from_arrays(columns, names=schema.names)
-
         for batch in batches:
-            rows, lines, hashes = [], [], []
-            for row, text in enumerate(batch.column(1)):
-                numbers, found = windows(text.as_py() or "")
-                rows += [row] * (len(found) // 16)
-                lines += numbers
-                hashes.append(found)
-                if len(rows) > 100_000:
-                    yield out(batch, rows, lines, hashes)
-                    rows, lines, hashes = [], [], []
-            if rows:
-                yield out(batch, rows, lines, hashes)
+            texts = plain_strings(batch.column(1))
+            for a, b in text_slices(texts, SLICE_BYTES):
+                row, first, last, hashes = windows(texts.slice(a, b - a))
+                columns = [batch.column(0).take(pa.array(row + a)), *[pa.array(x.astype(np.int32)) for x in (first, last)], *[pa.array(hashes[:, k].copy()) for k in range(2)]]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return src.mapInArrow(run, schema)
 
 
 def covered_lines(found: DataFrame) -> DataFrame:
-    """Per document, the numbers of lines that later occurrences of windows
-    cover. The first occurrence is that with the smallest id, then line; where
-    a window overlaps its own first occurrence, the lines of that stay."""
+    """Per document, the numbers of parts that later occurrences of windows
+    cover. The first occurrence is that with the smallest id, then part; where
+    a window overlaps its own first occurrence, the parts of that stay."""
     place = F.struct("id", "line1", "line3")
     repeated = (
         found.groupBy("hash1", "hash2")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first < last")
+        .agg(F.min(place).alias("first"), F.count("*").alias("n"))
+        .where("n > 1")
         .select("hash1", "hash2", "first")
     )
-    lines = F.array("line1", "line2", "line3")
-    kept = F.when(F.col("id") == F.col("first.id"), F.col("first.line3")).otherwise(F.lit(-1))
+    start = F.when(F.col("id") == F.col("first.id"), F.greatest("line1", F.col("first.line3") + 1)).otherwise(F.col("line1"))
     return (
         found.join(repeated, ["hash1", "hash2"])
         .where((F.col("id") != F.col("first.id")) | (F.col("line1") != F.col("first.line1")))
-        .select("id", F.explode(F.filter(lines, lambda n: n > kept)).alias("line"))
+        .select("id", start.alias("start"), "line3")
+        .where("start <= line3")
+        .select("id", F.explode(F.sequence("start", "line3")).alias("line"))
         .groupBy("id")
         .agg(F.collect_set("line").alias("lines"))
     )
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", removed_col: str | None = None) -> DataFrame:
-    """The documents without lines that repeat an earlier document's passage.
+    """The documents without passages that an earlier document has.
 
     All rows and columns stay; a text may become empty. A text of fewer than
-    three lines and a null text stay as they are, as do rows without an id.
+    three parts and a null text stay as they are, as do rows without an id.
     Rows that share an id count as one document. `removed_col`, if given, adds
-    the number of lines removed.
+    the number of parts removed.
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "line-windows")
@@ -140,15 +185,18 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
             drop = columns.pop()
             texts = columns[at].cast(pa.string())
             rows = np.flatnonzero(drop.is_valid().to_numpy(zero_copy_only=False))
+            removed = np.zeros(batch.num_rows, dtype=np.int32)
             if len(rows):
                 new = texts.to_pylist()
                 for row in rows.tolist():
                     gone = set(drop[row].as_py())
-                    new[row] = "".join([p for n, p in enumerate(split_lines(new[row] or "")) if n not in gone])
+                    parts = split_lines(new[row] or "")
+                    left = [p for n, p in enumerate(parts) if n not in gone or not p.strip()]
+                    new[row], removed[row] = "".join(left), len(parts) - len(left)
                 texts = pa.array(new, pa.string())
             columns[at] = texts
             if removed_col:
-                columns.append(pa.array([len(d) if d.is_valid else 0 for d in drop], pa.int32()))
+                columns.append(pa.array(removed))
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return joined.mapInArrow(run, schema)
@@ -156,6 +204,6 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as they are after line deduplication: doc_id, text and
-    how many lines went."""
+    how many parts of it went."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs, removed_col="removed_lines")

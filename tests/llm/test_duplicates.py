@@ -41,6 +41,28 @@ def test_passage_inside_running_text(spark):
     assert "".join(line_dedup.split_lines(own[0] + "\n\n" + shared)) == own[0] + "\n\n" + shared
 
 
+def test_passages_of_50_words_within_lines(spark):
+    """Made-up passages of 50 to 60 words go from the middle of lines of any
+    length, up to a few words at their ends; shorter phrases stay."""
+    rng = random.Random(5)
+
+    def words(n):
+        return ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+
+    phrase, rows, shared = words(12), [], {}
+    for k in range(60):
+        shared[k] = words(50 + k % 11)
+        for copy, around in enumerate((3 + k, 200 - k)):
+            rows.append((2 * k + copy, " ".join([*words(around), *shared[k], *words(around // 2), *phrase, *words(9)])))
+    texts = dict(rows)
+    found = dict(line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    for k, passage in shared.items():
+        assert found[2 * k] == texts[2 * k]
+        left = found[2 * k + 1].split()
+        assert len(set(left) & set(passage)) <= 24
+        assert [w for w in texts[2 * k + 1].split() if w not in passage] == [w for w in left if w not in passage]
+
+
 def copies(rng):
     """Made-up texts with exact copies, near copies and short texts."""
     words = ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(400)]
