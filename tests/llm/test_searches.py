@@ -65,5 +65,26 @@ def test_recall_and_exact_scores(spark):
 
 def test_few_or_no_vectors(spark):
     two = vectors(spark, np.eye(3)[:2])
-    assert [tuple(r) for r in vector_search.nearest_vectors(two, F.col("vec_id") == 0).collect()] in ([(0, 1, 1, 0.0)], [])
+    assert [tuple(r) for r in vector_search.nearest_vectors(two, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 0.0)]
     assert vector_search.nearest_vectors(two.where("false"), F.lit(True)).count() == 0
+
+
+def test_every_query_gets_a_full_list(spark, monkeypatch):
+    x = np.random.default_rng(4).normal(size=(15, 16))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    for few in (vector_search.FEW, 0):  # 0: all vectors are hashed
+        monkeypatch.setattr(vector_search, "FEW", few)
+        rows = vector_search.nearest_vectors(vectors(spark, x), F.lit(True)).collect()
+        assert {(r["query_id"], r["vec_id"]) for r in rows} == {(a, b) for a in range(15) for b in range(15) if a != b}
+
+
+def test_one_very_long_vector(spark):
+    x = np.random.default_rng(6).normal(size=(3000, 24))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    x[7] *= 100
+    found = {}
+    for r in vector_search.nearest_vectors(vectors(spark, x), F.col("vec_id") % 20 == 0).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    best = {q: [i for i in np.argsort(-(x @ x[q])).tolist() if i != q][:20] for q in range(0, 3000, 20)}
+    assert all(len(found[q]) == 20 for q in best)
+    assert sum(len(found[q] & set(best[q])) for q in best) >= 0.95 * 20 * len(best)
