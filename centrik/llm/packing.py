@@ -1,10 +1,10 @@
 """Packs tokenised documents into training sequences of a fixed length.
 
-Every task tokenises its share of the documents and packs it: best fit, longest
-first, then a local search that swaps documents between sequences that are not
-full, so that the emptier ones lose tokens to the fuller ones until they are
-empty. No rows move between tasks; each leaves at most a few sequences that are
-not full.
+The documents are tokenised and their pieces dealt evenly over tasks, so that
+each gets the same mix of lengths however the table is ordered. A task packs its
+pieces: best fit, longest first, then a local search that swaps documents between
+sequences that are not full, so that the emptier ones lose tokens to the fuller
+ones until they are empty.
 """
 
 from __future__ import annotations
@@ -23,12 +23,13 @@ from pyspark.sql import types as T
 
 from centrik.llm.batches import plain_strings, text_slices
 from centrik.llm.byte_bpe import SLICE_BYTES, Vocabulary, encode_column, load_merges, share_encoder
+from centrik.session import new_run_dir
 from centrik.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-HELD_PIECES = 200_000  # pieces that a task packs together
+TASK_PIECES = 10_000  # pieces that a task packs together
 NEIGHBOURS = 64  # sequences that an emptier one tries to give documents to
 PASSES = 5  # times that all sequences with room try, as long as some succeed
 
@@ -148,63 +149,52 @@ def pack_documents(
     asked for, `token_ids`. Repeated rows and null ids are packed like others;
     other columns are left out.
     """
-    encoder = share_encoder(docs.sparkSession, vocab)
-    src = docs.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`").cast("string").alias(f"{text_col}_"))
-    fields = [("piece", T.IntegerType()), ("start", T.LongType()), ("length", T.LongType()), ("ids_crc32", T.LongType()), ("sequence_id", T.LongType()), ("offset", T.LongType())]
-    if with_ids:
-        fields.append(("token_ids", T.ArrayType(T.IntegerType())))
-    schema = T.StructType([src.schema[0]] + [T.StructField(n, t) for n, t in fields])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id = TaskContext.get().partitionId() << 33
-        names: list[pa.Array] = []
-        held: list[tuple] = []  # piece, start, length, crc, ids
-
-        def packed() -> pa.RecordBatch:
-            nonlocal next_id
-            keys = pa.concat_arrays(names)
-            bins = pack_sizes(np.array([h[2] for h in held], dtype=np.int64), capacity)
-            order = np.array([i for items in bins for i in items], dtype=np.int64)
-            counts = np.array([len(items) for items in bins])
-            length = np.array([held[i][2] for i in order], dtype=np.int64)
-            ends = np.cumsum(length)
-            first = np.repeat(np.cumsum(counts) - counts, counts)
-            columns = [
-                keys.take(pa.array(order)),
-                pa.array([held[i][0] for i in order], pa.int32()),
-                pa.array([held[i][1] for i in order], pa.int64()),
-                pa.array(length),
-                pa.array([held[i][3] for i in order], pa.int64()),
-                pa.array(np.repeat(np.arange(len(bins)) + next_id, counts)),
-                pa.array(ends - length - (ends - length)[first]),
-            ]
-            if with_ids:
-                columns.append(pa.array([held[i][4] for i in order], pa.list_(pa.int32())))
-            next_id += len(bins)
-            names.clear()
-            held.clear()
-            return pa.RecordBatch.from_arrays(columns, names=schema.names)
-
+    spark = docs.sparkSession
+    encoder = share_encoder(spark, vocab)
+    src = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
+    fields = [T.StructField("piece", T.IntegerType()), *[T.StructField(n, T.LongType()) for n in ("start", "length", "ids_crc32")]]
+    places = [T.StructField(n, T.LongType()) for n in ("sequence_id", "offset")]
+    ids_field = [T.StructField("token_ids", T.ArrayType(T.IntegerType()))] if with_ids else []
+    cut = T.StructType([src.schema["id"], *fields, *ids_field])
+    schema = T.StructType([T.StructField(id_col, src.schema["id"].dataType), *fields, *places, *ids_field])
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = plain_strings(batch.column(1))
             for a, b in text_slices(texts, SLICE_BYTES):
                 ids, ends = encode_column(*encoder(), texts.slice(a, b - a))
-                rows = []
+                rows, found = [], []
                 for row, (x, y) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):
                     document = np.append(ids[x:y], np.int32(END_ID))
                     start = 0
                     for piece, size in enumerate(_pieces(len(document), capacity)):
                         part = document[start : start + size]
-                        held.append((piece, start, size, zlib.crc32(part.tobytes()), part if with_ids else None))
+                        found.append((piece, start, size, zlib.crc32(part.tobytes()), part if with_ids else None))
                         rows.append(a + row)
                         start += size
-                names.append(batch.column(0).take(pa.array(rows, pa.int64())))
-                if len(held) >= HELD_PIECES:
-                    yield packed()
-        if held:
-            yield packed()
-
-    return src.mapInArrow(run, schema)
+                types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+                columns = [pa.array(list(c), t) for c, t in zip(zip(*found), types[: len(cut) - 1])]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *columns], names=cut.names)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
+            return
+        table = pa.Table.from_batches(held)
+        bins = pack_sizes(table["length"].to_numpy(), capacity)
+        table = table.take(pa.array([i for items in bins for i in items], pa.int64()))
+        counts = np.array([len(items) for items in bins])
+        length = table["length"].to_numpy()
+        before = np.cumsum(length) - length
+        sequence = np.repeat(np.arange(len(bins)) + (TaskContext.get().partitionId() << 33), counts)
+        offset = before - before[np.repeat(np.cumsum(counts) - counts, counts)]
+        columns = [*table.columns[:5], pa.array(sequence), pa.array(offset), *table.columns[5:]]
+        yield from pa.table(columns, names=schema.names).combine_chunks().to_batches()
+
+    path = new_run_dir(spark, "packing")
+    src.mapInArrow(pieces, cut).write.parquet(path)
+    stored = spark.read.schema(cut).parquet(path)
+    return stored.repartition(max(1, -(-stored.count() // TASK_PIECES))).mapInArrow(packed, schema)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -72,6 +72,14 @@ def test_packed_pieces(spark, folder):
         assert place <= 2048
 
 
+def test_splits_of_one_length_each(spark, folder):
+    """Documents of 1,100 tokens share sequences with those of 900 from other splits."""
+    docs = spark.range(400, numPartitions=4).selectExpr("id AS doc_id", "repeat(' the', if(id < 200, 1099, 899)) AS text")
+    rows = packing.pack_documents(docs, byte_bpe.load_merges(os.path.join(folder, packing.TOKENIZER))).collect()
+    assert sorted({r["length"] for r in rows}) == [900, 1100]
+    assert len({r["sequence_id"] for r in rows}) == 200
+
+
 def test_swaps_empty_a_sequence():
     """Best fit needs four bins for these sizes, exchanges get to three."""
     sizes = np.array([6, 5, 5, 4, 4, 3, 3])
