@@ -46,9 +46,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
-    other = ngram_join.near_duplicates(docs).where("class_id != doc_id").select("doc_id").distinct()
-    return docs.join(other, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates, one row: that with the smallest id.
+    Rows are told apart by a number of their own, as ids can repeat or be
+    missing."""
+    row, path = fresh_name(docs, "row_number"), new_run_dir(spark, "numbered-documents")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = ngram_join.near_duplicates(numbered, id_col=row).select(row, "class_id")
+    ids = numbered.select(row, F.col("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), F.col("id"), F.col(row)))
+    kept = groups.join(ids, row).groupBy("class_id").agg(first.alias("first")).select(F.col(f"first.{row}").alias(row))
+    return numbered.join(kept, row, "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -23,3 +23,12 @@ def test_stages_keep_what_is_clean(spark):
     spark.createDataFrame([(i, int(i >= 60)) for i in range(90)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     kept = {r["doc_id"] for r in corpus_pipeline.run(spark, folder).select("doc_id").collect()}
     assert kept == set(range(60))
+
+
+def test_near_duplicates_go_by_row(spark):
+    """Made-up rows: repeated ones, two texts under one id, copies without id."""
+    a, b, c = ("".join(f"{x}{i} " for i in range(30)) for x in "abc")
+    rows = [(None, a), (3, a), (2, a), (2, a), (3, b), (None, c), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(((r["doc_id"] or 0, r["text"]) for r in kept)) == [(0, c), (2, a), (3, b)]
