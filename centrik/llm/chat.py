@@ -13,7 +13,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,15 +23,24 @@ from centrik.sources.tables import read_table
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 
+def _turn() -> Column:
+    return F.struct(F.col("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+
+
 def collect_turns(turns: DataFrame) -> DataFrame:
     """One row per conversation: conv_id and its turns in order.
 
     Turns are ordered by number, then role and text; those without a number
-    come first. Repeated rows count once. Rows without conv_id form one
-    conversation. Other columns are left out.
+    come first. Repeated rows count once. Rows without conv_id and other
+    columns are left out.
     """
-    turn = F.struct(F.col("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    return turns.groupBy("conv_id").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+    return turns.where(F.col("conv_id").isNotNull()).groupBy("conv_id").agg(F.sort_array(F.collect_set(_turn())).alias("turns"))
+
+
+def single_turns(turns: DataFrame) -> DataFrame:
+    """The rows without conv_id, each a conversation of its own: nothing tells
+    which of them belong together."""
+    return turns.where(F.col("conv_id").isNull()).select("conv_id", F.array(_turn()).alias("turns"))
 
 
 def with_prefix_hashes(conversations: DataFrame) -> DataFrame:
@@ -82,8 +91,9 @@ def render(conversations: DataFrame) -> DataFrame:
 
 def format_chats(turns: DataFrame) -> DataFrame:
     """Maximal conversations of a table of turns (conv_id, turn, role, text),
-    rendered. An empty table gives none."""
-    return render(maximal_conversations(collect_turns(turns)))
+    rendered. An empty table gives none; a turn without conv_id always stays, as
+    a conversation of its own."""
+    return render(maximal_conversations(collect_turns(turns)).union(single_turns(turns)))
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

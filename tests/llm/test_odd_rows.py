@@ -39,6 +39,13 @@ def test_chat_with_nulls_and_more_columns(spark):
     assert rows == {None: 1, 7: 2}
 
 
+def test_turns_without_conversation_stay_apart(spark):
+    turns = [(None, 0, "user", "hi"), (None, 0, "user", "hi"), (None, 1, "assistant", "other"), (7, 0, "user", "hi")]
+    rows = chat.format_chats(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    hi = "<|im_start|>user\nhi<|im_end|>\n"
+    assert sorted((r["conv_id"] or 0, r["n_turns"], r["text"]) for r in rows) == [(0, 1, "<|im_start|>assistant\nother<|im_end|>\n"), (0, 1, hi), (0, 1, hi), (7, 1, hi)]
+
+
 def test_languages_keep_clashing_columns_out(spark):
     docs = spark.createDataFrame([(1, "abc abc", "xx", "old"), (None, None, None, "old")], "doc_id long, text string, lang string, LANG_PRED string")
     found = language.identify(docs, language.learn_languages(docs))
