@@ -1,15 +1,13 @@
 """Distance and nearest-centroid column expressions.
 
 Centroid sets are small (k rows collected on the driver each round) and travel
-with the plan, so assignment needs no join. Distances to single centres are
-plain arithmetic; the nearest of a set is found by one vectorised function.
+with the plan, so assignment needs no join. Distances come from vectorised
+functions, whatever the number of coordinates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,20 +15,6 @@ from pyspark.sql import functions as F
 from centrik.functions.kernels import assign_kernel, pack_runs, squared_distances_kernel
 
 
-def squared_distance_to(features: Column, centre: Sequence[float]) -> Column:
-    """Sum of squared coordinate differences to a literal centre."""
-    terms = []
-    for j, c in enumerate(centre):
-        diff = features[j] - F.lit(float(c))
-        terms.append(diff * diff)
-    return reduce(add, terms)
-
-
-def distance_to(features: Column, centre: Sequence[float]) -> Column:
-    """Euclidean distance from an array<double> column to a literal centre."""
-    return F.sqrt(squared_distance_to(features, centre))
-
-
 def nearest(features: Column, centroids: Mapping[int, Sequence[float]]) -> Column:
     """struct<cluster int, distance double> of the nearest centroid, ties to
     the lowest cluster id; null for null features.

@@ -13,6 +13,9 @@ Rules of a round (they are what the scores and iteration counts mean):
   coordinate changed by more than ``tol * max(1, |old|)``) or after
   ``max_iter`` rounds; the stopping round counts.
 
+With ``tol=0`` a fit stops at exact equality. Its sums are then exact as well, so
+that neither the order of the points nor their partitions change any bit of it.
+
 Each round is one Spark job: a vectorised assignment that emits partial sums
 per cluster, one small exchange, and k rows back to the driver. The score and the convergence test
 are computed from those k rows, so no second pass over the points is needed.
@@ -25,14 +28,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
+from fractions import Fraction
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from centrik.functions import kernels
-from centrik.functions.distance import distance_to, nearest
+from centrik.functions import exact_sums, kernels
+from centrik.functions.distance import nearest, squared_distances
 
 DEFAULT_TOL = 1e-12
 
@@ -88,19 +92,14 @@ def assign(points: DataFrame, centroids: Mapping[int, Sequence[float]]) -> DataF
 def distance_matrix(points: DataFrame, centroids: Mapping[int, Sequence[float]], id_col: str = "id") -> DataFrame:
     """(id, cluster, distance) for every point and every centroid.
 
-    The centroid set is literal, so the n x k pairs come from an explode of a
-    k-element array rather than from a join.
+    Each point's k distances come from one vectorised function, whatever the
+    number of coordinates, and are then spread over k rows.
     """
     centroid_dim(centroids)
-    f = F.col("features")
-    pairs = F.array(
-        *[
-            F.struct(F.lit(int(c)).alias("cluster"), distance_to(f, v).alias("distance"))
-            for c, v in sorted(centroids.items())
-        ]
-    )
-    return points.select(F.col(id_col), F.explode(pairs).alias("_p")).select(
-        F.col(id_col), F.col("_p.cluster").alias("cluster"), F.col("_p.distance").alias("distance")
+    ids = F.array(*[F.lit(int(c)) for c in sorted(centroids)])
+    pairs = F.arrays_zip(ids.alias("cluster"), squared_distances(F.col("features"), centroids).alias("squared"))
+    return points.select(F.col(id_col), F.inline(pairs).alias("cluster", "squared")).select(
+        F.col(id_col), "cluster", F.sqrt("squared").alias("distance")
     )
 
 
@@ -254,6 +253,23 @@ def round_aggregates(
     return _collect_partials(partials, list(runs), lambda _k: dim)
 
 
+def exact_round_aggregates(
+    points: DataFrame, runs: Mapping[Hashable, Mapping[int, Sequence[float]]], dim: int
+) -> dict[Hashable, dict[int, tuple[int, Fraction, list[Fraction]]]]:
+    """`round_aggregates` without any rounding."""
+    partials = points.select("features").mapInArrow(exact_sums.round_kernel(kernels.pack_runs(runs)), exact_sums.ROUND_SCHEMA)
+    summed: dict = {}
+    for row in exact_sums.merge_digits(partials, "run", "cluster").collect():
+        summed.setdefault((row["run"], row["cluster"]), {}).setdefault(row["j"], []).append((row["place"], row["digit"]))
+    out: dict = {key: {} for key in runs}
+    keys = list(runs)
+    for (run, cluster), parts in summed.items():
+        [(_, size)] = parts[exact_sums.COUNT]
+        total, *sums = (exact_sums.exact_total(parts.get(j, [])) for j in range(exact_sums.DISTANCE, dim))
+        out[keys[run]][cluster] = (int(size), total, sums)
+    return out
+
+
 def _collect_partials(partials: DataFrame, keys: list, dim_of) -> dict:
     merged = partials.groupBy("run", "cluster", "j").agg(
         F.sum("value").alias("value"), F.sum("cnt").alias("cnt")
@@ -316,7 +332,7 @@ def grouped_round_aggregates(
 
 
 def _advance(fit: KMeansFit, current: Centroids, aggs, iteration: int, tol: float) -> Centroids:
-    updated = {c: [s / size for s in sums] for c, (size, _, sums) in aggs.items()}
+    updated = {c: [float(s / size) for s in sums] for c, (size, _, sums) in aggs.items()}
     n_moved = sum(1 for c in updated if moved(current[c], updated[c], tol))
     fit.rounds.append(
         Round(
@@ -324,7 +340,7 @@ def _advance(fit: KMeansFit, current: Centroids, aggs, iteration: int, tol: floa
             assigning=dict(current),
             updated=updated,
             size={c: a[0] for c, a in aggs.items()},
-            total={c: a[1] for c, a in aggs.items()},
+            total={c: float(a[1]) for c, a in aggs.items()},
             moved=n_moved,
         )
     )
@@ -369,13 +385,14 @@ def fit_many(
             return False
         return max_iter is None or f.iterations < max_iter
 
+    aggregates = round_aggregates if tol else exact_round_aggregates
     cached = points.select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         while True:
             live = [k for k in fits if active(k)]
             if not live:
                 break
-            aggs = round_aggregates(cached, {k: current[k] for k in live}, dim)
+            aggs = aggregates(cached, {k: current[k] for k in live}, dim)
             for k in live:
                 if not aggs[k]:
                     raise ValueError("no points to cluster")

@@ -42,6 +42,14 @@ def repair_specimens(specimens: DataFrame) -> DataFrame:
     )
 
 
+def repaired_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Specimens with four finite measurements, in centimetres: specimen_id, site,
+    species and features."""
+    fixed = repair_specimens(read_table(spark, data_dir, "specimens"))
+    complete = reduce(and_, [is_finite(F.col(c)) for c in MEASUREMENTS])
+    return fixed.where(complete).select("specimen_id", "site", "species", F.array(*[F.col(c).cast("double") for c in MEASUREMENTS]).alias("features"))
+
+
 def specimen_unit_repair(spark: SparkSession, data_dir: str, set_id: int = 7001, max_iter: int = 20) -> DataFrame:
     """Specimens in centimetres, the repaired rows of each site, and the cluster
     of every complete row after a fit on the repaired measurements.
