@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrik.operators import kmeans as km
@@ -13,16 +13,32 @@ from centrik.sources.centroids import is_finite, valid_centroid_sets
 from centrik.sources.tables import read_table
 
 
+def source_rows(spark: SparkSession, data_dir: str, table: str, cols: list[str]) -> DataFrame:
+    """The table a set was made for; connections count once."""
+    return deduped(spark, data_dir, cols) if table == "connections" else read_table(spark, data_dir, table)
+
+
+def usable_features(cols: list[str], dim: int) -> Column:
+    """A row's features, null unless all are finite. The single column `embedding`
+    is an array of `dim` numbers."""
+    features = F.col("embedding").cast("array<double>") if cols == ["embedding"] else F.array(*[F.col(c).cast("double") for c in cols])
+    return F.when((F.size(features) == dim) & F.forall(features, is_finite), features)
+
+
 def source_points(spark: SparkSession, data_dir: str, table: str, cols: list[str], dim: int) -> DataFrame:
-    """`features` of the table's rows whose columns are all finite; connections
-    count once. The single column `embedding` is an array of `dim` numbers."""
-    rows = deduped(spark, data_dir, cols) if table == "connections" else read_table(spark, data_dir, table)
-    if cols == ["embedding"]:
-        features = F.col("embedding").cast("array<double>")
-    else:
-        features = F.array(*[F.col(c).cast("double") for c in cols])
-    points = rows.select(features.alias("features"))
-    return points.where((F.size("features") == dim) & F.forall("features", is_finite))
+    """`features` of the table's usable rows."""
+    points = source_rows(spark, data_dir, table, cols).select(usable_features(cols, dim).alias("features"))
+    return points.where("features is not null")
+
+
+def supplied_seeds(spark: SparkSession, data_dir: str) -> tuple[dict, dict]:
+    """The columns of every set, and the centroids of every valid (set, table)."""
+    sets = read_table(spark, data_dir, "start_centroids")
+    cols_of = {r["set_id"]: list(r["feature_cols"]) for r in sets.select("set_id", "feature_cols").distinct().collect()}
+    seeds: dict = {}
+    for r in valid_centroid_sets(sets).collect():
+        seeds.setdefault((r["set_id"], r["source_table"]), {})[r["cluster"]] = list(r["centroid"])
+    return cols_of, seeds
 
 
 def supplied_set_comparison(spark: SparkSession, data_dir: str, max_iter: int = 20) -> DataFrame:
@@ -31,11 +47,7 @@ def supplied_set_comparison(spark: SparkSession, data_dir: str, max_iter: int =
     Squared error and silhouette are taken over the assignment to the final
     centroids. A set whose table has no usable row gets 0 points and no results.
     """
-    sets = read_table(spark, data_dir, "start_centroids")
-    cols_of = {r["set_id"]: list(r["feature_cols"]) for r in sets.select("set_id", "feature_cols").distinct().collect()}
-    seeds: dict = {}
-    for r in valid_centroid_sets(sets).collect():
-        seeds.setdefault((r["set_id"], r["source_table"]), {})[r["cluster"]] = list(r["centroid"])
+    cols_of, seeds = supplied_seeds(spark, data_dir)
     rows = []
     for (set_id, table), start in sorted(seeds.items()):
         dim = km.centroid_dim(start)

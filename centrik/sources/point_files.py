@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centrik.io import write_parquet
+from centrik.operators.numbering import running_totals
 from centrik.session import new_run_dir
 
 # Characters stripped from both ends of every field.
@@ -152,8 +153,11 @@ def consecutive_index(
     else:
         blocks = staged.groupBy(*group_cols, file_col, "_blk").agg(F.count(F.lit(1)).alias("_n"))
         files = blocks.groupBy(*group_cols, file_col).agg(F.sum("_n").alias("_fn"))
-        wf = Window.partitionBy(*group_cols).orderBy(file_col) if group_cols else Window.orderBy(file_col)
-        file_off = files.select(*group_cols, file_col, (F.sum("_fn").over(wf) - F.col("_fn")).alias("_foff"))
+        if group_cols:
+            wf = Window.partitionBy(*group_cols).orderBy(file_col)
+            file_off = files.select(*group_cols, file_col, (F.sum("_fn").over(wf) - F.col("_fn")).alias("_foff"))
+        else:
+            file_off = running_totals(files, file_col, "_fn", "_foff").drop("_fn")
         wb = Window.partitionBy(*group_cols, file_col).orderBy("_blk")
         block_off = blocks.select(
             *group_cols, file_col, "_blk", (F.sum("_n").over(wb) - F.col("_n")).alias("_boff")
