@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +32,8 @@ WINDOW = 3
 LEAST_WORDS = 20  # words of a window that is not three whole lines
 REACH = 12  # places between words of which one at least is a cut
 SLICE_BYTES = 2 << 20  # text that is cut at once
+PART_BITS = 8 * 4096  # of one of Spark's bitmaps
+MOST_BITS = 1 << 30  # 128 MB, for 130 million repeated windows
 FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # odd, one for each half of a hash
 
 
@@ -119,44 +122,95 @@ def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return text[a], part[a] - zero, part[b - 1] - zero, hashes
 
 
-def list_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """A row for each window of each document: id, its first and last part and
-    its hash in two numbers."""
-    src = docs.where(F.col(f"`{id_col}`").isNotNull()).select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    schema = T.StructType([src.schema["id"], *[T.StructField(c, T.IntegerType()) for c in ("line1", "line3")], *[T.StructField(c, T.LongType()) for c in ("hash1", "hash2")]])
+def _hashes(docs: DataFrame) -> DataFrame:
+    """hash1 and n: the first half of every window's hash with how often it was
+    seen, counted within a few megabytes of text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = plain_strings(batch.column(0))
+            for a, b in text_slices(texts, SLICE_BYTES):
+                found, n = np.unique(windows(texts.slice(a, b - a))[3][:, 0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["hash1", "n"])
+
+    return docs.select("text").mapInArrow(run, "hash1 long, n long")
+
+
+class SeenTwice:
+    """A table of bits that tells of a hash whether it may occur more than once.
+
+    It has eight bits or more for each hash that does, up to a fixed size; beyond
+    that it lets more others through, which a later comparison sorts out.
+    """
+
+    def __init__(self, repeated: DataFrame) -> None:
+        self.size = min(max(8 * repeated.count(), 1 << 15), MOST_BITS)
+        # Bit numbers start at 1, as Spark's bitmap functions expect.
+        bit = F.pmod(F.col("hash1"), F.lit(self.size)) + 1
+        parts = repeated.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+        self.bits = np.zeros((-(-self.size // PART_BITS), PART_BITS // 8), dtype=np.uint8)
+        for row in parts.toLocalIterator():
+            self.bits[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+        self.bits = self.bits.reshape(-1)
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        bit = hashes % self.size
+        return (self.bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
+
+
+def list_windows(docs: DataFrame, wanted: Broadcast) -> DataFrame:
+    """A row for each window whose hash is wanted: id and version of its document,
+    its first and last part and its hash in two numbers."""
+    numbers = [T.StructField(c, T.IntegerType()) for c in ("line1", "line3")] + [T.StructField(c, T.LongType()) for c in ("hash1", "hash2")]
+    schema = T.StructType([docs.schema["id"], docs.schema["version"], *numbers])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = plain_strings(batch.column(1))
+            texts = plain_strings(batch.column(2))
             for a, b in text_slices(texts, SLICE_BYTES):
                 row, first, last, hashes = windows(texts.slice(a, b - a))
-                columns = [batch.column(0).take(pa.array(row + a)), *[pa.array(x.astype(np.int32)) for x in (first, last)], *[pa.array(hashes[:, k].copy()) for k in range(2)]]
+                keep = wanted.value(hashes[:, 0])
+                at = pa.array(row[keep] + a)
+                columns = [batch.column(0).take(at), batch.column(1).take(at), *[pa.array(x[keep].astype(np.int32)) for x in (first, last)], *[pa.array(hashes[keep, k]) for k in range(2)]]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return src.mapInArrow(run, schema)
+    return docs.select("id", "version", "text").mapInArrow(run, schema)
+
+
+def _merged(ranges: pa.Array) -> pa.Array:
+    """Sorted ranges of parts with those that touch or overlap joined."""
+    out = []
+    for row in ranges.to_pylist():
+        joined: list[dict] = []
+        for one in row:
+            if joined and one["start"] <= joined[-1]["end"] + 1:
+                joined[-1]["end"] = max(joined[-1]["end"], one["end"])
+            else:
+                joined.append(one)
+        out.append(joined)
+    return pa.array(out, ranges.type)
 
 
 def covered_lines(found: DataFrame) -> DataFrame:
-    """Per document, the numbers of parts that later occurrences of windows
-    cover. The first occurrence is that with the smallest id, then part; where
-    a window overlaps its own first occurrence, the parts of that stay."""
-    place = F.struct("id", "line1", "line3")
+    """Per document, the ranges of parts that later occurrences of windows cover.
+    The first occurrence is that with the smallest id, then version, then part;
+    where a window overlaps its own first occurrence, the parts of that stay."""
     repeated = (
         found.groupBy("hash1", "hash2")
-        .agg(F.min(place).alias("first"), F.count("*").alias("n"))
+        .agg(F.min(F.struct("id", "version", "line1", "line3")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
         .select("hash1", "hash2", "first")
     )
-    start = F.when(F.col("id") == F.col("first.id"), F.greatest("line1", F.col("first.line3") + 1)).otherwise(F.col("line1"))
-    return (
+    same = (F.col("id") == F.col("first.id")) & (F.col("version") == F.col("first.version"))
+    start = F.when(same, F.greatest("line1", F.col("first.line3") + 1)).otherwise(F.col("line1"))
+    ranges = (
         found.join(repeated, ["hash1", "hash2"])
-        .where((F.col("id") != F.col("first.id")) | (F.col("line1") != F.col("first.line1")))
-        .select("id", start.alias("start"), "line3")
-        .where("start <= line3")
-        .select("id", F.explode(F.sequence("start", "line3")).alias("line"))
-        .groupBy("id")
-        .agg(F.collect_set("line").alias("lines"))
+        .where(~same | (F.col("line1") != F.col("first.line1")))
+        .select("id", "version", F.struct(start.alias("start"), F.col("line3").alias("end")).alias("range"))
+        .where("range.start <= range.end")
+        .groupBy("id", "version")
+        .agg(F.sort_array(F.collect_set("range")).alias("ranges"))
     )
+    return ranges.withColumn("ranges", F.arrow_udf(_merged, "array<struct<start: int, end: int>>")("ranges"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", removed_col: str | None = None) -> DataFrame:
@@ -164,19 +218,31 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     All rows and columns stay; a text may become empty. A text of fewer than
     three parts and a null text stay as they are, as do rows without an id.
-    Rows that share an id count as one document. `removed_col`, if given, adds
-    the number of parts removed.
+    Rows that are equal in id and text count as one document. `removed_col`, if
+    given, adds the number of parts removed.
+
+    Texts are read three times: to count the hashes of all windows, to place those
+    that may be repeated, and to remove parts. Only hashes of all windows are ever
+    shuffled, not their places.
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "line-windows")
-    list_windows(docs, id_col, text_col).write.parquet(path)
-    covered = covered_lines(spark.read.parquet(path))
-    key, lines = fresh_name(docs, "covered_id"), fresh_name(docs, "covered_lines")
-    joined = docs.join(covered.select(F.col("id").alias(key), F.col("lines").alias(lines)), F.col(f"`{id_col}`") == F.col(key), "left").drop(key)
-    fields = [T.StructField(f.name, T.StringType() if f.name == text_col else f.dataType) for f in docs.schema]
+    text = F.col(f"`{text_col}`").cast("string")
+    src = docs.where(F.col(f"`{id_col}`").isNotNull()).select(F.col(f"`{id_col}`").alias("id"), F.hash(text).alias("version"), text.alias("text"))
+    _hashes(src).groupBy("hash1").agg(F.sum("n").alias("n")).where("n > 1").select("hash1").write.parquet(f"{path}/repeated")
+    wanted = spark.sparkContext.broadcast(SeenTwice(spark.read.parquet(f"{path}/repeated")))
+    list_windows(src, wanted).write.parquet(f"{path}/places")
+    covered_lines(spark.read.parquet(f"{path}/places")).write.parquet(f"{path}/covered")
+    # Written, so that Spark knows its size and copies it to all tasks if it is small.
+    covered = spark.read.parquet(f"{path}/covered")
+
+    key, version, ranges = (fresh_name(docs, f"covered_{c}") for c in ("id", "version", "ranges"))
+    covered = covered.select(F.col("id").alias(key), F.col("version").alias(version), F.col("ranges").alias(ranges))
+    joined = docs.join(covered, (F.col(f"`{id_col}`") == F.col(key)) & (F.hash(text) == F.col(version)), "left").drop(key, version)
+    fields = [T.StructField(f.name, T.StringType()) if f.name == text_col else f for f in docs.schema]
     if removed_col:
         fields.append(T.StructField(removed_col, T.IntegerType()))
-    schema = T.StructType(fields)
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in fields])
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +255,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
             if len(rows):
                 new = texts.to_pylist()
                 for row in rows.tolist():
-                    gone = set(drop[row].as_py())
+                    gone = {n for r in drop[row].as_py() for n in range(r["start"], r["end"] + 1)}
                     parts = split_lines(new[row] or "")
                     left = [p for n, p in enumerate(parts) if n not in gone or not p.strip()]
                     new[row], removed[row] = "".join(left), len(parts) - len(left)

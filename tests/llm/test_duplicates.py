@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from centrik.llm import chat, line_dedup, ngram_join
 
 
@@ -121,3 +123,22 @@ def test_snapshots_collapse(spark):
     assert found[3]["text"].count("<|im_end|>") == 4
     assert found[4]["text"] == "<|im_start|>user\nsame<|im_end|>\n"
     assert chat.format_chats(table.where("false")).count() == 0
+
+
+def test_two_texts_under_one_id_stay_apart(spark):
+    """Of two made-up texts with one id, only the one that repeats a passage loses it."""
+    passage, own = "line a\nline b\nline c\n", "mine one\nmine two\nmine three\n"
+    docs = spark.createDataFrame([(1, passage), (2, passage), (2, own), (2, own)], "doc_id long, text string")
+    assert sorted(map(tuple, line_dedup.remove_repeated_lines(docs).collect())) == [(1, passage), (2, ""), (2, own), (2, own)]
+
+
+def test_line_dedup_of_no_documents(spark):
+    assert line_dedup.remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_bits_of_repeated_hashes(spark):
+    rng = random.Random(3)
+    hashes = [rng.randint(-(1 << 63), (1 << 63) - 1) for _ in range(9000)]
+    seen = line_dedup.SeenTwice(spark.createDataFrame([(h,) for h in hashes[:6000]], "hash1 long"))
+    found = seen(np.array(hashes))
+    assert found[:6000].all() and found[6000:].mean() < 0.2
