@@ -135,30 +135,29 @@ def _hashes(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "hash1 long, n long")
 
 
-class SeenTwice:
+def repeated_bits(repeated: DataFrame) -> np.ndarray:
     """A table of bits that tells of a hash whether it may occur more than once.
 
     It has eight bits or more for each hash that does, up to a fixed size; beyond
     that it lets more others through, which a later comparison sorts out.
     """
+    parts = -(-min(8 * repeated.count() + 1, MOST_BITS) // PART_BITS)
+    # Bit numbers start at 1, as Spark's bitmap functions expect.
+    bit = F.pmod(F.col("hash1"), F.lit(parts * PART_BITS)) + 1
+    grouped = repeated.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = np.zeros((parts, PART_BITS // 8), dtype=np.uint8)
+    for row in grouped.toLocalIterator():
+        bits[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return bits.reshape(-1)
 
-    def __init__(self, repeated: DataFrame) -> None:
-        self.size = min(max(8 * repeated.count(), 1 << 15), MOST_BITS)
-        # Bit numbers start at 1, as Spark's bitmap functions expect.
-        bit = F.pmod(F.col("hash1"), F.lit(self.size)) + 1
-        parts = repeated.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-        self.bits = np.zeros((-(-self.size // PART_BITS), PART_BITS // 8), dtype=np.uint8)
-        for row in parts.toLocalIterator():
-            self.bits[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
-        self.bits = self.bits.reshape(-1)
 
-    def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        bit = hashes % self.size
-        return (self.bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
+def may_repeat(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes % (8 * len(bits))
+    return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
 
 
 def list_windows(docs: DataFrame, wanted: Broadcast) -> DataFrame:
-    """A row for each window whose hash is wanted: id and version of its document,
+    """A row for each window whose hash may be repeated: id and version of its document,
     its first and last part and its hash in two numbers."""
     numbers = [T.StructField(c, T.IntegerType()) for c in ("line1", "line3")] + [T.StructField(c, T.LongType()) for c in ("hash1", "hash2")]
     schema = T.StructType([docs.schema["id"], docs.schema["version"], *numbers])
@@ -168,7 +167,7 @@ def list_windows(docs: DataFrame, wanted: Broadcast) -> DataFrame:
             texts = plain_strings(batch.column(2))
             for a, b in text_slices(texts, SLICE_BYTES):
                 row, first, last, hashes = windows(texts.slice(a, b - a))
-                keep = wanted.value(hashes[:, 0])
+                keep = may_repeat(wanted.value, hashes[:, 0])
                 at = pa.array(row[keep] + a)
                 columns = [batch.column(0).take(at), batch.column(1).take(at), *[pa.array(x[keep].astype(np.int32)) for x in (first, last)], *[pa.array(hashes[keep, k]) for k in range(2)]]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
@@ -230,7 +229,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     text = F.col(f"`{text_col}`").cast("string")
     src = docs.where(F.col(f"`{id_col}`").isNotNull()).select(F.col(f"`{id_col}`").alias("id"), F.hash(text).alias("version"), text.alias("text"))
     _hashes(src).groupBy("hash1").agg(F.sum("n").alias("n")).where("n > 1").select("hash1").write.parquet(f"{path}/repeated")
-    wanted = spark.sparkContext.broadcast(SeenTwice(spark.read.parquet(f"{path}/repeated")))
+    wanted = spark.sparkContext.broadcast(repeated_bits(spark.read.parquet(f"{path}/repeated")))
     list_windows(src, wanted).write.parquet(f"{path}/places")
     covered_lines(spark.read.parquet(f"{path}/places")).write.parquet(f"{path}/covered")
     # Written, so that Spark knows its size and copies it to all tasks if it is small.

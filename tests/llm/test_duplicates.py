@@ -139,6 +139,6 @@ def test_line_dedup_of_no_documents(spark):
 def test_bits_of_repeated_hashes(spark):
     rng = random.Random(3)
     hashes = [rng.randint(-(1 << 63), (1 << 63) - 1) for _ in range(9000)]
-    seen = line_dedup.SeenTwice(spark.createDataFrame([(h,) for h in hashes[:6000]], "hash1 long"))
-    found = seen(np.array(hashes))
+    bits = line_dedup.repeated_bits(spark.createDataFrame([(h,) for h in hashes[:6000]], "hash1 long"))
+    found = line_dedup.may_repeat(bits, np.array(hashes))
     assert found[:6000].all() and found[6000:].mean() < 0.2
