@@ -33,6 +33,7 @@ LEAST_WORDS = 20  # words of a window that is not three whole lines
 REACH = 12  # places between words of which one at least is a cut
 SLICE_BYTES = 2 << 20  # text that is cut at once
 PART_BITS = 8 * 4096  # of one of Spark's bitmaps
+MOST_COPIED = 4_000_000  # ranges that are copied to all tasks, 8 bytes each
 MOST_BITS = 1 << 30  # 128 MB, for 130 million repeated windows
 FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # odd, one for each half of a hash
 
@@ -92,9 +93,9 @@ def split_lines(text: str) -> list[str]:
     return [data[a:b].decode() for a, b in zip(parts[:-1], parts[1:])]
 
 
-def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def windows(texts: pa.Array, factors: tuple[int, ...] = FACTORS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each window's text, its first and last part (numbered within the text)
-    and its hash in two numbers. Blank lines and white space do not count."""
+    and its hash, a number for each factor. Blank lines and white space do not count."""
     parts, offsets, words, part, first = cut_texts(texts)
     start = np.flatnonzero(np.diff(part, prepend=-1))  # first words of parts that have any
     n = len(start)
@@ -111,8 +112,8 @@ def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     inside = (a >= 0) & (b <= n)
     a, b = a[inside], b[inside]
     a, b = np.divmod(np.unique((a * (n + 1) + b)[text[a] == text[b - 1]]), n + 1)
-    hashes = np.empty((len(a), 2), dtype=np.int64)
-    for half, factor in enumerate(FACTORS):
+    hashes = np.empty((len(a), len(factors)), dtype=np.int64)
+    for half, factor in enumerate(factors):
         # Sums over words times powers, divided by the power of the first word.
         value = scramble(words + np.uint64(factor))
         powers, back = (np.cumprod(np.append(np.uint64(1), np.full(len(words), f, dtype=np.uint64))) for f in (factor, pow(factor, -1, 1 << 64)))
@@ -129,7 +130,7 @@ def _hashes(docs: DataFrame) -> DataFrame:
         for batch in batches:
             texts = plain_strings(batch.column(0))
             for a, b in text_slices(texts, SLICE_BYTES):
-                found, n = np.unique(windows(texts.slice(a, b - a))[3][:, 0], return_counts=True)
+                found, n = np.unique(windows(texts.slice(a, b - a), FACTORS[:1])[3][:, 0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["hash1", "n"])
 
     return docs.select("text").mapInArrow(run, "hash1 long, n long")
@@ -177,16 +178,36 @@ def list_windows(docs: DataFrame, wanted: Broadcast) -> DataFrame:
 
 def _merged(ranges: pa.Array) -> pa.Array:
     """Sorted ranges of parts with those that touch or overlap joined."""
-    out = []
-    for row in ranges.to_pylist():
-        joined: list[dict] = []
-        for one in row:
-            if joined and one["start"] <= joined[-1]["end"] + 1:
-                joined[-1]["end"] = max(joined[-1]["end"], one["end"])
-            else:
-                joined.append(one)
-        out.append(joined)
-    return pa.array(out, ranges.type)
+    lengths = ranges.value_lengths().to_numpy()
+    start, end = (c.to_numpy().astype(np.int64) for c in ranges.flatten().flatten())
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    # Rows lie so far apart on one line that none reaches the next.
+    far = row * (int(end.max(initial=0)) + 3)
+    reach = np.maximum.accumulate(far + end)
+    first = np.flatnonzero(np.append(True, (far + start)[1:] > reach[:-1] + 1)[: len(row)])
+    last = np.append(first[1:], len(row))[: len(first)] - 1
+    joined = pa.StructArray.from_arrays([pa.array(c.astype(np.int32)) for c in (start[first], (reach - far)[last])], names=["start", "end"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row[first], np.arange(len(lengths) + 1)).astype(np.int32)), joined)
+
+
+def without_parts(texts: pa.Array, ranges: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts without their ranges of parts, and how many parts of each went.
+    Parts without a word stay."""
+    parts, offsets, _, filled, _ = cut_texts(texts)
+    data, _ = column_values(texts)
+    zero = np.searchsorted(parts, offsets)
+    row = np.repeat(zero[:-1], ranges.value_lengths().to_numpy())
+    start, end = (c.to_numpy() for c in ranges.flatten().flatten())
+    change = np.zeros(len(parts) + 1, dtype=np.int64)
+    np.add.at(change, row + start, 1)
+    np.add.at(change, row + end + 1, -1)
+    gone = np.zeros(len(parts) - 1, dtype=bool)
+    gone[filled] = True
+    gone &= np.cumsum(change)[: len(gone)] > 0
+    keep = np.repeat(~gone, np.diff(parts))
+    places = np.append(0, np.cumsum(keep))[offsets].astype(np.int32)
+    left = pa.StringArray.from_buffers(len(texts), pa.py_buffer(places), pa.py_buffer(data[keep]))
+    return left, np.diff(np.append(0, np.cumsum(gone))[zero]).astype(np.int32)
 
 
 def covered_lines(found: DataFrame) -> DataFrame:
@@ -222,7 +243,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Texts are read three times: to count the hashes of all windows, to place those
     that may be repeated, and to remove parts. Only hashes of all windows are ever
-    shuffled, not their places.
+    shuffled, not their places; texts are shuffled only if the ranges to remove are
+    too many to be copied to every task.
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "line-windows")
@@ -232,12 +254,12 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     wanted = spark.sparkContext.broadcast(repeated_bits(spark.read.parquet(f"{path}/repeated")))
     list_windows(src, wanted).write.parquet(f"{path}/places")
     covered_lines(spark.read.parquet(f"{path}/places")).write.parquet(f"{path}/covered")
-    # Written, so that Spark knows its size and copies it to all tasks if it is small.
     covered = spark.read.parquet(f"{path}/covered")
+    small = (covered.agg(F.sum(F.size("ranges") + 2)).collect()[0][0] or 0) <= MOST_COPIED
 
     key, version, ranges = (fresh_name(docs, f"covered_{c}") for c in ("id", "version", "ranges"))
     covered = covered.select(F.col("id").alias(key), F.col("version").alias(version), F.col("ranges").alias(ranges))
-    joined = docs.join(covered, (F.col(f"`{id_col}`") == F.col(key)) & (F.hash(text) == F.col(version)), "left").drop(key, version)
+    joined = docs.join(F.broadcast(covered) if small else covered, (F.col(f"`{id_col}`") == F.col(key)) & (F.hash(text) == F.col(version)), "left").drop(key, version)
     fields = [T.StructField(f.name, T.StringType()) if f.name == text_col else f for f in docs.schema]
     if removed_col:
         fields.append(T.StructField(removed_col, T.IntegerType()))
@@ -252,13 +274,14 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
             rows = np.flatnonzero(drop.is_valid().to_numpy(zero_copy_only=False))
             removed = np.zeros(batch.num_rows, dtype=np.int32)
             if len(rows):
-                new = texts.to_pylist()
-                for row in rows.tolist():
-                    gone = {n for r in drop[row].as_py() for n in range(r["start"], r["end"] + 1)}
-                    parts = split_lines(new[row] or "")
-                    left = [p for n, p in enumerate(parts) if n not in gone or not p.strip()]
-                    new[row], removed[row] = "".join(left), len(parts) - len(left)
-                texts = pa.array(new, pa.string())
+                some, ranges = texts.take(pa.array(rows)).fill_null(""), drop.take(pa.array(rows))
+                new = []
+                for a, b in text_slices(some, SLICE_BYTES):
+                    left, removed[rows[a:b]] = without_parts(some.slice(a, b - a), ranges.slice(a, b - a))
+                    new.append(left)
+                place = np.arange(batch.num_rows)
+                place[rows] = batch.num_rows + np.arange(len(rows))
+                texts = pa.concat_arrays([texts, *new]).take(pa.array(place))
             columns[at] = texts
             if removed_col:
                 columns.append(pa.array(removed))
