@@ -12,8 +12,8 @@ no unbounded state, records count however late they arrive, and
 re-deliveries are never counted twice because every distinct count is taken
 over conn_id at merge time. The exceptions are per-connection scoring, which
 must write each connection exactly once as it arrives, and the running
-centroids, which must count it once: they keep one flag per conn_id in the
-state store.
+centroids and the weighted summary, which must count it once: they keep one
+flag per conn_id in the state store.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from centrik.functions import kernels
 from centrik.functions.distance import nearest
 from centrik.operators.features import assemble_features
 from centrik.operators.kmeans import round_aggregates
+from centrik.operators.summaries import CELL_SCHEMA, cell_points, point_cells, summarise
 from centrik.sources.connections import CONNECTION_SCHEMA, earliest_by_key, first_deliveries, hour_window
 from centrik.streaming.batch_log import BatchLog
 
@@ -235,6 +236,49 @@ def stream_minibatch_kmeans(
     return spark.read.schema(CENTROID_STATE_SCHEMA).parquet(paths[-1])
 
 
+# --- weighted summary -------------------------------------------------------------------------
+
+SUMMARY_STATE_SCHEMA = f"level int, {CELL_SCHEMA}"
+
+
+def stream_summary(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """At most 5,000 weighted points that stand for all connections so far.
+
+    A connection counts once, with the first delivery that has all four traffic
+    counters. Each micro-batch is summarised by itself and merged with earlier
+    summaries of as many batches, like the digits of a counter: the state holds
+    one summary for each doubling of the number of batches. It is written to
+    the batch log as a whole, so a batch that runs again adds nothing.
+    """
+    log = BatchLog(spark, f"{state_dir}/log")
+
+    def latest() -> DataFrame:
+        return spark.read.schema(SUMMARY_STATE_SCHEMA).parquet(*log.paths()[-1:])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if log.committed(batch_id):
+            return
+        cells, level = point_cells(assemble_features(batch, TRAFFIC_COLS, "conn_id")), 0
+        if log.paths():
+            state = latest()
+            taken = set(state.select(F.collect_set("level")).first()[0])
+            while level in taken:
+                level += 1
+            cells = cells.unionByName(state.where(F.col("level") < level).drop("level"))
+            rest = state.where(F.col("level") > level)
+        else:
+            rest = spark.createDataFrame([], SUMMARY_STATE_SCHEMA)
+        merged = summarise(cells).select(F.lit(level).alias("level"), "*")
+        log.write(merged.unionByName(rest), batch_id)
+
+    stream = feed_stream(spark, source_dir, files_per_batch).select("conn_id", *TRAFFIC_COLS)
+    once = stream.dropna(subset=TRAFFIC_COLS).dropDuplicates(["conn_id"])
+    run_batches(once, f"{state_dir}/checkpoint", handle)
+    cells = latest() if log.paths() else spark.createDataFrame([], SUMMARY_STATE_SCHEMA)
+    points = cell_points(summarise(cells.drop("level")))
+    return points.select(*[F.col("features")[i].alias(c) for i, c in enumerate(TRAFFIC_COLS)], "weight")
+
+
 # --- reference SQL for the final results (DuckDB, tables as views) ------------------
 
 STREAM_CONNECTION_DEDUPE_SQL = """
