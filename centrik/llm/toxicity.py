@@ -256,7 +256,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPL
         return train([], np.zeros(0, dtype=bool))
     limit = F.when(F.col("toxic") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0)) * 1_000_000
     drawn = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit)
-    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic").collect()
+    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "toxic").collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["text"] or ""))  # the same model, however the rows arrive
     toxic = np.array([r["toxic"] == 1 for r in rows], dtype=bool)
     weight_clean = share.get(1, 1.0) / share.get(0, 1.0)
     return train([r["text"] or "" for r in rows], toxic, weight_clean)
