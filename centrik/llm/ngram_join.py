@@ -3,8 +3,10 @@
 A text is the set of its five-word shingles; two texts are linked if their sets
 have a Jaccard similarity of 0.8 or more. Each run splits the sets into buckets
 by sampled shingles, chosen with one hash for all, so that similar sets tend to
-choose the same. A bucket that is too large for one task is split again by
-further shingles. Small buckets are compared pair by pair, and what a bucket
+choose the same. Only the rarer half of a set's shingles can be chosen: similar
+sets share most of that half too, while a passage that many unlike texts share
+fills no bucket. A bucket that is too large for one task is split again by
+further shingles, then of the whole set. Small buckets are compared pair by pair, and what a bucket
 finds leaves it as links to one member per group. Runs repeat the sampling until
 links are missed hardly ever; connected groups are then compared once more in
 full, which counts every text's links and finds those that sampling missed.
@@ -15,6 +17,7 @@ Equal sets are one item throughout, however many copies there are.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +32,10 @@ from centrik.sources.tables import read_table
 
 WORDS = 5
 SIMILARITY = 0.8
-RUNS = 10  # a pair at the threshold shares no bucket in any run once in 60,000 times
+MISSED = 1e-4  # chance that a pair at the threshold shares no bucket in any run
+RUNS = math.ceil(-math.log(MISSED))  # similar sets choose one shared shingle or more a run on average
+COUNTER_BITS = 18  # shingles are counted together by so many leading bits
+COUNTER_PARTS = 16  # tasks that add up the counters
 BUCKET = 1500  # sets that one task compares with each other
 LEVELS = 4  # splits of a large bucket before it is compared in blocks
 SLICE_BYTES = 2 << 20  # text that is hashed at once
@@ -66,12 +72,63 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32), np.searchsorted(keys >> np.uint64(32), np.arange(len(texts) + 1))
 
 
-def choose(sets: np.ndarray, offsets: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _flat_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of a binary column, end to end, and where each set's begin."""
+    data, offsets = column_values(column)
+    return data.view(np.uint32), offsets // 4
+
+
+def shingle_ranks(sets: DataFrame) -> np.ndarray:
+    """How common shingles are in all rows of the column `shingles`, as a rank
+    for each value of their leading bits. Its size does not grow with the data."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+        for batch in batches:
+            for a, b in text_slices(batch.column(0), SLICE_BYTES):
+                shingles, _ = _flat_sets(batch.column(0).slice(a, b - a))
+                counts += np.bincount(shingles >> np.uint32(32 - COUNTER_BITS), minlength=len(counts))
+        if counts.any():
+            parts = [part.tobytes() for part in np.split(counts, COUNTER_PARTS)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(COUNTER_PARTS, dtype=np.int32)), pa.array(parts, pa.binary())], names=["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), dtype=np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], names=["part", "counts"])
+
+    schema = "part int, counts binary"
+    total = np.zeros((COUNTER_PARTS, (1 << COUNTER_BITS) // COUNTER_PARTS), dtype=np.int64)
+    for part, counts in sets.select("shingles").mapInArrow(count, schema).repartition(COUNTER_PARTS, "part").mapInArrow(add, schema).collect():
+        total[part] = np.frombuffer(counts, dtype=np.int64)
+    return (64 * np.log2(1 + total.ravel())).astype(np.uint16)
+
+
+def rarer_half(sets: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The less common half of each set, where each begins, and how many of its
+    shingles a similar set has in its own half at least.
+
+    All sets are cut in the same order of shingles, and a similar set lacks a
+    fifth of a set's shingles at most.
+    """
+    sizes = np.diff(offsets)
+    which = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    rank = ranks[sets >> np.uint32(32 - COUNTER_BITS)].astype(np.uint64)
+    ordered = np.sort((which << np.uint64(44)) | (rank << np.uint64(32)) | sets)
+    half = (sizes + 1) // 2
+    rare = np.arange(len(sets)) - np.repeat(offsets[:-1], sizes) < np.repeat(half, sizes)
+    return (ordered[rare] & np.uint64(0xFFFFFFFF)).astype(np.uint32), np.append(0, np.cumsum(half)), half - (1 - SIMILARITY) * sizes
+
+
+def choose(sets: np.ndarray, offsets: np.ndarray, paths: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Next steps of sets from their paths: (set, new path). Each shingle is
-    chosen with a chance of 1 / (0.8 * size), by a hash of path and shingle."""
+    chosen with a chance of 1 / `shared`, the number that a similar set has too
+    at least, by a hash of path and shingle."""
     sizes = np.diff(offsets)
     step = scramble(np.repeat(paths, sizes) + scramble(sets.astype(np.uint64)))
-    limit = np.minimum(2.0**64 / (SIMILARITY * np.maximum(sizes, 1)), 2.0**64 - 2048).astype(np.uint64)
+    limit = np.minimum(2.0**64 / np.maximum(shared, 0.5), 2.0**64 - 2048).astype(np.uint64)
     at = np.flatnonzero(step < np.repeat(limit, sizes))
     return np.searchsorted(offsets, at, side="right") - 1, scramble(step[at])
 
@@ -220,24 +277,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     path = new_run_dir(spark, "ngram-join")
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(id, text) to the text's shingles, their hash and the first buckets
-        of all runs."""
-        runs = scramble(np.arange(1, RUNS + 1, dtype=np.uint64))
+        """(id, text) to the text's shingles and their hash."""
         for batch in batches:
             texts = plain_strings(batch.column(1))
             for a, b in text_slices(texts, SLICE_BYTES):
                 sets, offsets = shingle_sets(texts.slice(a, b - a))
                 raw = [sets[x:y].tobytes() for x, y in zip(offsets[:-1], offsets[1:])]
                 names = np.frombuffer(b"".join([hashlib.blake2b(s, digest_size=16).digest() for s in raw]), dtype=np.int64).reshape(-1, 2)
-                which, step = (np.concatenate(x) for x in zip(*[choose(sets, offsets, np.full(b - a, run)) for run in runs]))
-                order = np.argsort(which, kind="stable")
-                ends = np.searchsorted(which[order], np.arange(b - a + 1)).astype(np.int32)
-                paths = pa.ListArray.from_arrays(pa.array(ends), pa.array(step[order].view(np.int64)))
-                columns = [batch.column(0).slice(a, b - a), *[pa.array(names[:, k].copy()) for k in range(2)], paths, pa.array(raw, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "set1", "set2", "paths", "shingles"])
+                columns = [batch.column(0).slice(a, b - a), *[pa.array(names[:, k].copy()) for k in range(2)], pa.array(raw, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "set1", "set2", "shingles"])
 
     src = docs.where(F.col(f"`{id_col}`").isNotNull()).select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    texts = _saved(src.mapInArrow(shingled, "id long, set1 long, set2 long, paths array<long>, shingles binary"), f"{path}/texts")
+    texts = _saved(src.mapInArrow(shingled, "id long, set1 long, set2 long, shingles binary"), f"{path}/texts")
     # The document with the smallest id stands for all with the same set.
     worded = texts.where(F.length("shingles") > 0)
     same = _saved(worded.groupBy("set1", "set2").agg(F.min("id").alias("item"), F.count("*").alias("copies")), f"{path}/same")
@@ -252,11 +303,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             before = batch.column(2)
             item = np.repeat(np.arange(len(sizes)), pc.list_value_length(before).to_numpy())
             each = shingles[ragged_take(np.cumsum(sizes) - sizes, sizes, item)]
-            which, step = choose(each, np.append(0, np.cumsum(sizes[item])), before.flatten().to_numpy().view(np.uint64))
+            which, step = choose(each, np.append(0, np.cumsum(sizes[item])), before.flatten().to_numpy().view(np.uint64), SIMILARITY * sizes[item])
             ends = np.searchsorted(item[which], np.arange(len(sizes) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(step.view(np.int64)))], names=["item", "paths"])
 
-    firsts = worded.select(*key, "paths").join(items, key).dropDuplicates(key).select(F.col("id").alias("item"), "paths")
+    ranks = shingle_ranks(worded)
+
+    def first_chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(id, set1, set2, shingles) to the first buckets of all runs."""
+        runs = scramble(np.arange(1, RUNS + 1, dtype=np.uint64))
+        for batch in batches:
+            for a, b in text_slices(batch.column(3), SLICE_BYTES):
+                rare, offsets, shared = rarer_half(*_flat_sets(batch.column(3).slice(a, b - a)), ranks)
+                which, step = (np.concatenate(x) for x in zip(*[choose(rare, offsets, np.full(b - a, run), shared) for run in runs]))
+                order = np.argsort(which, kind="stable")
+                ends = np.searchsorted(which[order], np.arange(b - a + 1)).astype(np.int32)
+                paths = pa.ListArray.from_arrays(pa.array(ends), pa.array(step[order].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([*[batch.column(i).slice(a, b - a) for i in range(3)], paths], names=[*key, "paths"])
+
+    begun = worded.select(*key, "shingles").mapInArrow(first_chosen, "id long, set1 long, set2 long, paths array<long>")
+    firsts = begun.join(items, key).dropDuplicates(key).select(F.col("id").alias("item"), "paths")
     paths = _saved(firsts.select(F.explode("paths").alias("path"), "item"), f"{path}/paths-0")
     compared, sets = None, None
     for level in range(LEVELS + 1):

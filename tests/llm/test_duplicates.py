@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from centrik.llm import chat, line_dedup, ngram_join
 
@@ -111,6 +112,30 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert ngram_join.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_near_duplicates_among_texts_with_a_common_passage(spark):
+    """Made-up texts whose longer part is one passage: hardly any unlike texts
+    share a bucket through it, and near copies among them are still found."""
+    rng = random.Random(8)
+
+    def words(n):
+        return ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+
+    passage, texts = words(60), []
+    for _ in range(300):
+        own = words(80)
+        changed = [*own[:40], "changed", *own[41:]]
+        texts += [" ".join(own + passage), " ".join(changed + passage)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: (r["class_id"], r["links"]) for r in ngram_join.near_duplicates(docs).collect()}
+    assert rows == {i: (i - i % 2, 1) for i in range(len(texts))}
+
+    sets, offsets = ngram_join.shingle_sets(pa.array(texts))
+    counted = spark.createDataFrame([(bytearray(sets[a:b].tobytes()),) for a, b in zip(offsets[:-1], offsets[1:])], "shingles binary")
+    rare, _, _ = ngram_join.rarer_half(sets, offsets, ngram_join.shingle_ranks(counted))
+    common, _ = ngram_join.shingle_sets(pa.array([" ".join(passage)]))
+    assert not np.isin(rare, common).any()
+
+
 def test_snapshots_collapse(spark):
     """Made-up chats: 1 and 2 are snapshots of 3, 5 repeats 4."""
     turns = [(0, "user", "hi"), (1, "assistant", "hello <|im_end|>"), (2, "user", None), (3, "assistant", "bye")]
