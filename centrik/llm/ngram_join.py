@@ -6,10 +6,12 @@ by sampled shingles, chosen with one hash for all, so that similar sets tend to
 choose the same. Only the rarer half of a set's shingles can be chosen: similar
 sets share most of that half too, while a passage that many unlike texts share
 fills no bucket. A bucket that is too large for one task is split again by
-further shingles, then of the whole set. Small buckets are compared pair by pair, and what a bucket
-finds leaves it as links to one member per group. Runs repeat the sampling until
-links are missed hardly ever; connected groups are then compared once more in
-full, which counts every text's links and finds those that sampling missed.
+further shingles, then of the whole set. Within small buckets, short bit maps
+first rule out sets that differ too much from all others; the rest are compared
+pair by pair, and what a bucket finds leaves it as links to one member per group.
+Runs repeat the sampling until links are missed hardly ever; connected groups are
+then compared once more in full, which counts every text's links and finds those
+that sampling missed.
 
 Equal sets are one item throughout, however many copies there are.
 """
@@ -38,6 +40,7 @@ COUNTER_BITS = 18  # shingles are counted together by so many leading bits
 COUNTER_PARTS = 16  # tasks that add up the counters
 BUCKET = 1500  # sets that one task compares with each other
 LEVELS = 4  # splits of a large bucket before it is compared in blocks
+MAP_BITS = 1024  # length of the bit maps that rule out unlike sets
 SLICE_BYTES = 2 << 20  # text that is hashed at once
 
 
@@ -122,6 +125,32 @@ def rarer_half(sets: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tupl
     return (ordered[rare] & np.uint64(0xFFFFFFFF)).astype(np.uint32), np.append(0, np.cumsum(half)), half - (1 - SIMILARITY) * sizes
 
 
+def parity_maps(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A bit map for each set: whether an odd number of its shingles falls on each
+    bit. Two maps never differ in more bits than their sets do in shingles."""
+    n = len(offsets) - 1
+    at = np.repeat(np.arange(n) * MAP_BITS, np.diff(offsets)) + (sets & np.uint32(MAP_BITS - 1))
+    odd = np.bincount(at, minlength=n * MAP_BITS) & 1
+    return np.packbits(odd.astype(bool).reshape(n, MAP_BITS), axis=1)
+
+
+def _binary_rows(rows: np.ndarray) -> pa.Array:
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows))])
+
+
+def maybe_similar(sizes: np.ndarray, maps: np.ndarray) -> np.ndarray:
+    """Whether each set may be similar to another one, by their sizes and maps."""
+    words, found = maps.view(np.uint64), np.zeros(len(sizes), dtype=bool)
+    for a in range(0, len(sizes), 64):
+        differ = np.bitwise_count(words[a : a + 64, None] ^ words).sum(axis=2, dtype=np.int64)
+        close = differ <= (sizes[a : a + 64, None] + sizes) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9
+        own = np.arange(len(close))
+        close[own, a + own] = False
+        found[a : a + 64] = close.any(axis=1)
+    return found
+
+
 def choose(sets: np.ndarray, offsets: np.ndarray, paths: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Next steps of sets from their paths: (set, new path). Each shingle is
     chosen with a chance of 1 / `shared`, the number that a similar set has too
@@ -182,6 +211,26 @@ def _sets(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(s.as_py(), dtype=np.uint32) for s in column]
 
 
+def _maybe_similar_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(bucket, item, size, map) to (bucket, item), without items that no other
+    of their bucket can be similar to."""
+    held: list[pa.Table] = []
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        yield from pa.concat_tables(held).combine_chunks().to_batches()
+        held.clear()
+
+    for bucket in _groups(batches):
+        maps = np.frombuffer(b"".join(bucket.column(3).to_pylist()), dtype=np.uint8).reshape(bucket.num_rows, -1)
+        found = maybe_similar(bucket.column(2).to_numpy().astype(np.int64), maps)
+        if found.any():
+            held.append(bucket.select([0, 1]).filter(pa.array(found)))
+        if len(held) == 5000:
+            yield from rows()
+    if held:
+        yield from rows()
+
+
 def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(bucket, item, shingles) to links (item, smallest item of its group)."""
     for bucket in _groups(batches):
@@ -310,19 +359,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ranks = shingle_ranks(worded)
 
     def first_chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(id, set1, set2, shingles) to the first buckets of all runs."""
+        """(id, set1, set2, shingles) to the set's size, its map and the first
+        buckets of all runs."""
         runs = scramble(np.arange(1, RUNS + 1, dtype=np.uint64))
         for batch in batches:
             for a, b in text_slices(batch.column(3), SLICE_BYTES):
-                rare, offsets, shared = rarer_half(*_flat_sets(batch.column(3).slice(a, b - a)), ranks)
+                whole = _flat_sets(batch.column(3).slice(a, b - a))
+                rare, offsets, shared = rarer_half(*whole, ranks)
                 which, step = (np.concatenate(x) for x in zip(*[choose(rare, offsets, np.full(b - a, run), shared) for run in runs]))
                 order = np.argsort(which, kind="stable")
                 ends = np.searchsorted(which[order], np.arange(b - a + 1)).astype(np.int32)
                 paths = pa.ListArray.from_arrays(pa.array(ends), pa.array(step[order].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([*[batch.column(i).slice(a, b - a) for i in range(3)], paths], names=[*key, "paths"])
+                columns = [pa.array(np.diff(whole[1]).astype(np.int32)), _binary_rows(parity_maps(*whole)), paths]
+                yield pa.RecordBatch.from_arrays([*[batch.column(i).slice(a, b - a) for i in range(3)], *columns], names=[*key, "size", "map", "paths"])
 
-    begun = worded.select(*key, "shingles").mapInArrow(first_chosen, "id long, set1 long, set2 long, paths array<long>")
-    firsts = begun.join(items, key).dropDuplicates(key).select(F.col("id").alias("item"), "paths")
+    begun = worded.select(*key, "shingles").mapInArrow(first_chosen, "id long, set1 long, set2 long, size int, map binary, paths array<long>")
+    firsts = _saved(begun.join(items, key).dropDuplicates(key).select(F.col("id").alias("item"), "size", "map", "paths"), f"{path}/firsts")
     paths = _saved(firsts.select(F.explode("paths").alias("path"), "item"), f"{path}/paths-0")
     compared, sets = None, None
     for level in range(LEVELS + 1):
@@ -330,7 +382,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         buckets = _saved(paths.groupBy("path").agg(F.count("*").alias("n"), F.sum(met).alias("members")).where("n > 1"), f"{path}/buckets-{level}")
         # Runs often find the same bucket again; one of each is enough.
         once = buckets.where(F.col("n") <= BUCKET).groupBy("n", "members").agg(F.min("path").alias("path")).select("path")
-        small = _saved(paths.join(once, "path").select(F.col("path").alias("bucket"), "item"), f"{path}/small-{level}")
+        mapped = paths.join(once, "path").select(F.col("path").alias("bucket"), "item").join(firsts.select("item", "size", "map"), "item")
+        together = mapped.select("bucket", "item", "size", "map").repartition("bucket").sortWithinPartitions("bucket", "item")
+        small = _saved(together.mapInArrow(_maybe_similar_items, "bucket long, item long"), f"{path}/small-{level}")
         large = _saved(paths.join(buckets.where(F.col("n") > BUCKET).select("path"), "path"), f"{path}/large-{level}")
         compared = small if compared is None else compared.union(small)
         if sets is None:  # of the many texts without any neighbour, nothing more is read

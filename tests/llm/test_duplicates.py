@@ -136,6 +136,19 @@ def test_near_duplicates_among_texts_with_a_common_passage(spark):
     assert not np.isin(rare, common).any()
 
 
+def test_bit_maps_never_rule_out_similar_sets():
+    rng = np.random.default_rng(6)
+    for size in (1, 4, 9, 45, 400, 9000):
+        base = np.unique(rng.integers(0, 1 << 32, size, dtype=np.uint32))
+        near = np.unique(np.append(base[len(base) // 9 :], rng.integers(0, 1 << 32, len(base) // 9, dtype=np.uint32)))
+        other = rng.integers(0, 1 << 32, size, dtype=np.uint32)
+        sets = [base, near, other]
+        sizes = np.array([len(x) for x in sets])
+        assert len(np.intersect1d(base, near)) >= 0.8 * len(np.union1d(base, near))
+        found = ngram_join.maybe_similar(sizes, ngram_join.parity_maps(np.concatenate(sets), np.append(0, np.cumsum(sizes))))
+        assert found[:2].all() and (found[2] == (size == 9000))  # maps tell little of very long sets
+
+
 def test_snapshots_collapse(spark):
     """Made-up chats: 1 and 2 are snapshots of 3, 5 repeats 4."""
     turns = [(0, "user", "hi"), (1, "assistant", "hello <|im_end|>"), (2, "user", None), (3, "assistant", "bye")]
