@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrik.llm.batches import column_values, plain_strings, ragged_take, scramble, text_slices
+from centrik.llm.line_dedup import may_repeat, repeated_bits
 from centrik.session import new_run_dir
 from centrik.sources.tables import read_table
 
@@ -285,6 +286,20 @@ def _with_shingles(spark: SparkSession, buckets: DataFrame, sets: DataFrame) ->
     return buckets.join(sets.select("item", "shingles"), "item").select("bucket", "item", "shingles", *extra).repartition("bucket").sortWithinPartitions("bucket", "item")
 
 
+def _hardly_others(sets: DataFrame, needed: DataFrame) -> DataFrame:
+    """The rows of `sets` that a join with `needed` on id and set1 can use, and few
+    others, found without a shuffle by a table of bits of bounded size."""
+    key = F.xxhash64("id", "set1").alias("hash1")
+    wanted, names = sets.sparkSession.sparkContext.broadcast(repeated_bits(needed.select(key))), sets.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = may_repeat(wanted.value, batch.column(batch.num_columns - 1).to_numpy())
+            yield batch.select(names).filter(pa.array(found))
+
+    return sets.select("*", key).mapInArrow(run, sets.schema)
+
+
 def _saved(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -389,7 +404,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         compared = small if compared is None else compared.union(small)
         if sets is None:  # of the many texts without any neighbour, nothing more is read
             needed = small.select("item").union(large.select("item")).distinct().join(same, "item").select(F.col("item").alias("id"), "set1", "set2")
-            sets = _saved(worded.select(*key, "shingles").join(needed, key).dropDuplicates(key).select(F.col("id").alias("item"), "shingles"), f"{path}/sets")
+            needed = _saved(needed, f"{path}/needed")
+            sets = _saved(_hardly_others(worded.select(*key, "shingles"), needed).join(needed, key).dropDuplicates(key).select(F.col("id").alias("item"), "shingles"), f"{path}/sets")
         if large.isEmpty():
             break
         further = large.groupBy("item").agg(F.collect_list("path").alias("paths")).join(sets, "item").select("item", "shingles", "paths")
