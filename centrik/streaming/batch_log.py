@@ -45,16 +45,19 @@ class BatchLog:
         marker = self.spark.createDataFrame([(batch_id, data)], "batch_id long, path string")
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_commits/{tag}")
 
-    def paths(self) -> list[str]:
+    def paths(self, only: int | None = None) -> list[str]:
         commits = self._commits()
+        if only is not None:
+            commits = {only: commits[only]} if only in commits else {}
         if not commits:
             return []
         rows = self.spark.read.parquet(*commits.values()).collect()
         return [r["path"] for r in sorted(rows, key=lambda r: r["batch_id"])]
 
-    def read(self, schema: str | None = None) -> DataFrame:
-        """All committed rows; an empty frame of `schema` when nothing is committed."""
-        paths = self.paths()
+    def read(self, schema: str | None = None, only: int | None = None) -> DataFrame:
+        """All committed rows, or those of the batch `only`; an empty frame of
+        `schema` when nothing is committed."""
+        paths = self.paths(only)
         if not paths:
             if schema is None:
                 raise ValueError(f"nothing committed under {self.root}")

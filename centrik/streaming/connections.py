@@ -12,8 +12,8 @@ no unbounded state, records count however late they arrive, and
 re-deliveries are never counted twice because every distinct count is taken
 over conn_id at merge time. The exceptions are per-connection scoring, which
 must write each connection exactly once as it arrives, and the running
-centroids and the weighted summary, which must count it once: they keep one
-flag per conn_id in the state store.
+centroids and the weighted summary, which must count it once: they compare a
+micro-batch with the conn_ids that earlier ones have logged.
 """
 
 from __future__ import annotations
@@ -22,9 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from centrik.functions import kernels
 from centrik.functions.distance import nearest
 from centrik.operators.features import assemble_features
 from centrik.operators.kmeans import round_aggregates
@@ -35,12 +33,16 @@ from centrik.streaming.batch_log import BatchLog
 TRAFFIC_COLS = ["x23", "x24", "x32", "x33"]
 
 
-def feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The landing folder as a stream of connection records, oldest files first."""
+def feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int, cols: list[str]) -> DataFrame:
+    """The landing folder as a stream of connection records, oldest files first.
+
+    Only `cols` are read: what a micro-batch's own plan leaves unused is read all the same.
+    """
     return (
         spark.readStream.schema(CONNECTION_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
+        .select(*cols)
     )
 
 
@@ -51,8 +53,17 @@ def run_batches(
 
     With `until_done` the query processes what has landed and stops
     (availableNow); otherwise it keeps running and the handle is returned.
+    Streams turn adaptive execution off in their own session; micro-batches
+    run with the caller's setting, so that small ones are not written as a file
+    for each shuffle partition.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    adaptive = stream.sparkSession.conf.get("spark.sql.adaptive.enabled")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", adaptive)
+        handle(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if until_done:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
@@ -75,7 +86,8 @@ def stream_dedupe(spark: SparkSession, source_dir: str, state_dir: str, files_pe
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(first_deliveries(batch, DEDUPE_COLS), batch_id)
 
-    run_batches(feed_stream(spark, source_dir, files_per_batch), f"{state_dir}/checkpoint", handle)
+    stream = feed_stream(spark, source_dir, files_per_batch, ["conn_id", "received_at", *DEDUPE_COLS])
+    run_batches(stream, f"{state_dir}/checkpoint", handle)
     return merge_first_deliveries(log.read(DEDUPE_SCHEMA), DEDUPE_COLS)
 
 
@@ -100,7 +112,8 @@ def stream_service_counts(spark: SparkSession, source_dir: str, state_dir: str,
         )
         log.write(part, batch_id)
 
-    run_batches(feed_stream(spark, source_dir, files_per_batch), f"{state_dir}/checkpoint", handle)
+    stream = feed_stream(spark, source_dir, files_per_batch, ["conn_id", "captured_at", "x3"])
+    run_batches(stream, f"{state_dir}/checkpoint", handle)
     return log.read(SERVICE_SCHEMA).groupBy("window_start", "service").agg(
         F.countDistinct("conn_id").alias("connections"), F.sum("deliveries").alias("deliveries")
     )
@@ -116,7 +129,8 @@ def stream_late_arrivals(spark: SparkSession, source_dir: str, state_dir: str, f
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(first_deliveries(batch, ["captured_at"]), batch_id)
 
-    run_batches(feed_stream(spark, source_dir, files_per_batch), f"{state_dir}/checkpoint", handle)
+    stream = feed_stream(spark, source_dir, files_per_batch, ["conn_id", "received_at", "captured_at"])
+    run_batches(stream, f"{state_dir}/checkpoint", handle)
     per_conn = merge_first_deliveries(log.read(LATE_SCHEMA), ["captured_at"])
     late = (F.unix_micros(F.col("first_received_at")) - F.unix_micros(F.col("captured_at"))) > F.lit(3_600_000_000)
     return per_conn.groupBy(hour_window().alias("window_start")).agg(
@@ -143,13 +157,35 @@ def stream_cluster_counts(
         ).distinct()
         log.write(part, batch_id)
 
-    run_batches(feed_stream(spark, source_dir, files_per_batch), f"{state_dir}/checkpoint", handle)
+    stream = feed_stream(spark, source_dir, files_per_batch, ["conn_id", "captured_at", *TRAFFIC_COLS])
+    run_batches(stream, f"{state_dir}/checkpoint", handle)
     return log.read(CLUSTER_COUNT_SCHEMA).groupBy("window_start", "cluster").agg(
         F.countDistinct("conn_id").alias("n")
     )
 
 
-# --- per-connection scoring, written once per conn_id ---------------------------------------
+# --- connections that count once, when they first arrive ------------------------------------
+
+
+def new_connections(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The earliest delivery of each connection of a micro-batch that is not among
+    the `earlier` conn_ids."""
+    rest = [c for c in batch.columns if c not in ("conn_id", "received_at")]
+    first = batch.groupBy("conn_id").agg(F.min(F.struct("received_at", *rest)).alias("_r")).select("conn_id", "_r.*")
+    known = earlier.select(F.col("conn_id").alias("_known"))
+    return first.join(known, F.col("conn_id").eqNullSafe(F.col("_known")), "left_anti")
+
+
+NEW_SCHEMA = "conn_id long, received_at timestamp, x23 int, x24 int, x32 int, x33 int"
+
+
+def log_new_connections(batch: DataFrame, batch_id: int, seen: BatchLog) -> DataFrame:
+    """`new_connections` of a batch, logged under its id; a batch that runs again
+    gets the ones that it logged before."""
+    if not seen.committed(batch_id):
+        seen.write(new_connections(batch, seen.read(NEW_SCHEMA)), batch_id)
+    return seen.read(NEW_SCHEMA, only=batch_id)
+
 
 SCORED_SCHEMA = "conn_id long, first_received_at timestamp, cluster int, distance double"
 
@@ -158,32 +194,19 @@ def stream_scoring(
     spark: SparkSession, source_dir: str, state_dir: str, centroids: dict, files_per_batch: int = 1
 ) -> DataFrame:
     """Nearest traffic cluster and distance per connection, appended once per conn_id."""
-    stream = feed_stream(spark, source_dir, files_per_batch)
-    complete = stream.where(
-        F.col("x23").isNotNull() & F.col("x24").isNotNull() & F.col("x32").isNotNull() & F.col("x33").isNotNull()
-    )
-    f = F.array(*[F.col(c).cast("double") for c in TRAFFIC_COLS])
-    a = nearest(f, centroids)
-    scored = complete.select(
-        "conn_id",
-        F.col("received_at").alias("first_received_at"),
-        a["cluster"].alias("cluster"),
-        a["distance"].alias("distance"),
-    )
-    once = scored.groupBy("conn_id").applyInPandasWithState(
-        kernels.emit_first_delivery, SCORED_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    out = f"{state_dir}/scored"
-    q = (
-        once.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.schema(SCORED_SCHEMA).parquet(out)
+    log = BatchLog(spark, f"{state_dir}/log")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if log.committed(batch_id):
+            return
+        new = new_connections(batch, log.read(SCORED_SCHEMA))
+        a = nearest(F.array(*[F.col(c).cast("double") for c in TRAFFIC_COLS]), centroids)
+        scored = new.select("conn_id", F.col("received_at").alias("first_received_at"), a["cluster"].alias("cluster"), a["distance"].alias("distance"))
+        log.write(scored, batch_id)
+
+    stream = feed_stream(spark, source_dir, files_per_batch, ["conn_id", "received_at", *TRAFFIC_COLS])
+    run_batches(stream.dropna(subset=TRAFFIC_COLS), f"{state_dir}/checkpoint", handle)
+    return log.read(SCORED_SCHEMA)
 
 
 # --- mini-batch k-means ---------------------------------------------------------------------
@@ -198,13 +221,13 @@ def stream_minibatch_kmeans(
     the running mean of all points assigned to it so far.
 
     A connection counts once, however often and late it is delivered again:
-    the stream drops conn_ids that it has seen before a batch is formed.
+    a batch leaves out the conn_ids that earlier ones have logged.
 
     The centroid table after each batch is written to the batch log keyed by
     batch id, so a replayed batch reuses its committed result and the model
     after a restart is the one after the last committed batch.
     """
-    log = BatchLog(spark, f"{state_dir}/log")
+    log, seen = BatchLog(spark, f"{state_dir}/log"), BatchLog(spark, f"{state_dir}/seen")
 
     def latest() -> tuple[dict, dict]:
         paths = log.paths()
@@ -217,7 +240,7 @@ def stream_minibatch_kmeans(
         if log.committed(batch_id):
             return
         cents, weights = latest()
-        pts = assemble_features(batch, TRAFFIC_COLS, "conn_id")
+        pts = assemble_features(log_new_connections(batch, batch_id, seen), TRAFFIC_COLS, "conn_id")
         aggs = round_aggregates(pts, {0: cents}, len(TRAFFIC_COLS))[0]
         for c, (size, _total, sums) in aggs.items():
             w = weights[c]
@@ -226,7 +249,7 @@ def stream_minibatch_kmeans(
         rows = [(batch_id, c, cents[c], weights[c]) for c in sorted(cents)]
         log.write(spark.createDataFrame(rows, CENTROID_STATE_SCHEMA), batch_id)
 
-    stream = feed_stream(spark, source_dir, files_per_batch).select("conn_id", *TRAFFIC_COLS).dropDuplicates(["conn_id"])
+    stream = feed_stream(spark, source_dir, files_per_batch, ["conn_id", "received_at", *TRAFFIC_COLS])
     run_batches(stream, f"{state_dir}/checkpoint", handle)
     paths = log.paths()
     if not paths:
@@ -250,7 +273,7 @@ def stream_summary(spark: SparkSession, source_dir: str, state_dir: str, files_p
     one summary for each doubling of the number of batches. It is written to
     the batch log as a whole, so a batch that runs again adds nothing.
     """
-    log = BatchLog(spark, f"{state_dir}/log")
+    log, seen = BatchLog(spark, f"{state_dir}/log"), BatchLog(spark, f"{state_dir}/seen")
 
     def latest() -> DataFrame:
         return spark.read.schema(SUMMARY_STATE_SCHEMA).parquet(*log.paths()[-1:])
@@ -258,7 +281,8 @@ def stream_summary(spark: SparkSession, source_dir: str, state_dir: str, files_p
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
-        cells, level = point_cells(assemble_features(batch, TRAFFIC_COLS, "conn_id")), 0
+        new = log_new_connections(batch, batch_id, seen)
+        cells, level = point_cells(assemble_features(new, TRAFFIC_COLS, "conn_id")), 0
         if log.paths():
             state = latest()
             taken = set(state.select(F.collect_set("level")).first()[0])
@@ -271,9 +295,8 @@ def stream_summary(spark: SparkSession, source_dir: str, state_dir: str, files_p
         merged = summarise(cells).select(F.lit(level).alias("level"), "*")
         log.write(merged.unionByName(rest), batch_id)
 
-    stream = feed_stream(spark, source_dir, files_per_batch).select("conn_id", *TRAFFIC_COLS)
-    once = stream.dropna(subset=TRAFFIC_COLS).dropDuplicates(["conn_id"])
-    run_batches(once, f"{state_dir}/checkpoint", handle)
+    stream = feed_stream(spark, source_dir, files_per_batch, ["conn_id", "received_at", *TRAFFIC_COLS])
+    run_batches(stream.dropna(subset=TRAFFIC_COLS), f"{state_dir}/checkpoint", handle)
     cells = latest() if log.paths() else spark.createDataFrame([], SUMMARY_STATE_SCHEMA)
     points = cell_points(summarise(cells.drop("level")))
     return points.select(*[F.col("features")[i].alias(c) for i, c in enumerate(TRAFFIC_COLS)], "weight")
