@@ -31,7 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])  # workers need no p
 
 CELL_SCHEMA = "weight double, mean array<double>, deviations array<double>"
 CELLS = 2500
-BLOCK = 20_000  # cells that are reduced at once
+BLOCK = 200_000  # cells that are reduced at once; a small block costs nearly as much as a large one
 MERGING_TASKS = 16
 
 

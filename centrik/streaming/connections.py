@@ -32,6 +32,13 @@ from centrik.streaming.batch_log import BatchLog
 
 TRAFFIC_COLS = ["x23", "x24", "x32", "x33"]
 
+# The columns that the jobs read from the feed.
+TRAFFIC_FEED = ["conn_id", "received_at", *TRAFFIC_COLS]
+CLUSTER_COUNT_FEED = ["conn_id", "captured_at", *TRAFFIC_COLS]
+DEDUPE_FEED = ["conn_id", "received_at", "captured_at", "x3", "x42"]
+SERVICE_FEED = ["conn_id", "captured_at", "x3"]
+LATE_FEED = ["conn_id", "received_at", "captured_at"]
+
 
 def feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int, cols: list[str]) -> DataFrame:
     """The landing folder as a stream of connection records, oldest files first.
@@ -77,7 +84,7 @@ def stream_dedupe(spark: SparkSession, source_dir: str, state_dir: str, files_pe
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(first_deliveries(batch, DEDUPE_COLS), batch_id)
 
-    stream = feed_stream(spark, source_dir, files_per_batch, ["conn_id", "received_at", *DEDUPE_COLS])
+    stream = feed_stream(spark, source_dir, files_per_batch, DEDUPE_FEED)
     run_batches(stream, f"{state_dir}/checkpoint", handle)
     return merge_first_deliveries(log.read(DEDUPE_SCHEMA), DEDUPE_COLS)
 
@@ -103,7 +110,7 @@ def stream_service_counts(spark: SparkSession, source_dir: str, state_dir: str,
         )
         log.write(part, batch_id)
 
-    stream = feed_stream(spark, source_dir, files_per_batch, ["conn_id", "captured_at", "x3"])
+    stream = feed_stream(spark, source_dir, files_per_batch, SERVICE_FEED)
     run_batches(stream, f"{state_dir}/checkpoint", handle)
     return log.read(SERVICE_SCHEMA).groupBy("window_start", "service").agg(
         F.countDistinct("conn_id").alias("connections"), F.sum("deliveries").alias("deliveries")
@@ -120,7 +127,7 @@ def stream_late_arrivals(spark: SparkSession, source_dir: str, state_dir: str, f
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(first_deliveries(batch, ["captured_at"]), batch_id)
 
-    stream = feed_stream(spark, source_dir, files_per_batch, ["conn_id", "received_at", "captured_at"])
+    stream = feed_stream(spark, source_dir, files_per_batch, LATE_FEED)
     run_batches(stream, f"{state_dir}/checkpoint", handle)
     per_conn = merge_first_deliveries(log.read(LATE_SCHEMA), ["captured_at"])
     late = (F.unix_micros(F.col("first_received_at")) - F.unix_micros(F.col("captured_at"))) > F.lit(3_600_000_000)
@@ -148,7 +155,7 @@ def stream_cluster_counts(
         ).distinct()
         log.write(part, batch_id)
 
-    stream = feed_stream(spark, source_dir, files_per_batch, ["conn_id", "captured_at", *TRAFFIC_COLS])
+    stream = feed_stream(spark, source_dir, files_per_batch, CLUSTER_COUNT_FEED)
     run_batches(stream, f"{state_dir}/checkpoint", handle)
     return log.read(CLUSTER_COUNT_SCHEMA).groupBy("window_start", "cluster").agg(
         F.countDistinct("conn_id").alias("n")
@@ -195,7 +202,7 @@ def stream_scoring(
         scored = new.select("conn_id", F.col("received_at").alias("first_received_at"), a["cluster"].alias("cluster"), a["distance"].alias("distance"))
         log.write(scored, batch_id)
 
-    stream = feed_stream(spark, source_dir, files_per_batch, ["conn_id", "received_at", *TRAFFIC_COLS])
+    stream = feed_stream(spark, source_dir, files_per_batch, TRAFFIC_FEED)
     run_batches(stream.dropna(subset=TRAFFIC_COLS), f"{state_dir}/checkpoint", handle)
     return log.read(SCORED_SCHEMA)
 
@@ -240,7 +247,7 @@ def stream_minibatch_kmeans(
         rows = [(batch_id, c, cents[c], weights[c]) for c in sorted(cents)]
         log.write(spark.createDataFrame(rows, CENTROID_STATE_SCHEMA), batch_id)
 
-    stream = feed_stream(spark, source_dir, files_per_batch, ["conn_id", "received_at", *TRAFFIC_COLS])
+    stream = feed_stream(spark, source_dir, files_per_batch, TRAFFIC_FEED)
     run_batches(stream, f"{state_dir}/checkpoint", handle)
     paths = log.paths()
     if not paths:
@@ -286,7 +293,7 @@ def stream_summary(spark: SparkSession, source_dir: str, state_dir: str, files_p
         merged = summarise(cells).select(F.lit(level).alias("level"), "*")
         log.write(merged.unionByName(rest), batch_id)
 
-    stream = feed_stream(spark, source_dir, files_per_batch, ["conn_id", "received_at", *TRAFFIC_COLS])
+    stream = feed_stream(spark, source_dir, files_per_batch, TRAFFIC_FEED)
     run_batches(stream.dropna(subset=TRAFFIC_COLS), f"{state_dir}/checkpoint", handle)
     cells = latest() if log.paths() else spark.createDataFrame([], SUMMARY_STATE_SCHEMA)
     points = cell_points(summarise(cells.drop("level")))

@@ -1,8 +1,10 @@
 """Weighted summaries of points, and planes that show most of a point set's spread."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from centrik.operators import summaries
 from centrik.operators.principal import place_on_planes
 from centrik.operators.summaries import CELLS, cell_points, point_cells, reduce_cells, summarise
 from centrik.plans.planes import point_set_plane
@@ -53,6 +55,17 @@ def test_summary_of_few_points_is_those_points(spark):
     assert cell_points(summarise(point_cells(points.where("false")))).collect() == []
 
 
+def test_many_points_are_gathered_in_few_steps(monkeypatch):
+    steps = []
+    monkeypatch.setattr(summaries, "reduce_cells", lambda cells, limit: steps.append(len(cells)) or reduce_cells(cells, limit))
+    x = np.random.default_rng(5).normal(size=(100_000, 2))
+    columns = [pa.array(np.ones(len(x))), *[pa.array(list(c), pa.list_(pa.float64())) for c in (x, np.zeros_like(x))]]
+    batch = pa.RecordBatch.from_arrays(columns, names=["weight", "mean", "deviations"])
+    (found,) = summaries._summary_kernel(50)(iter([batch.slice(i, 10_000) for i in range(0, len(x), 10_000)]))
+    assert found.num_rows == 50 and sum(found.column("weight").to_pylist()) == len(x)
+    assert len(steps) <= 2
+
+
 def test_stream_summary_costs_what_the_records_cost(spark, sf001):
     feed = read_connections(spark, sf001)
     landing, state = new_run_dir(spark, "landing"), new_run_dir(spark, "summary-state")
