@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from centrik.llm.batches import plain_strings, text_slices
-from centrik.llm.byte_bpe import SLICE_BYTES, Vocabulary, encode_column, load_merges, share_encoder
+from centrik.llm.byte_bpe import Vocabulary, encode_column, load_merges, share_encoder
 from centrik.session import new_run_dir
 from centrik.sources.tables import read_table
 
@@ -32,6 +32,7 @@ END_ID = 0
 TASK_PIECES = 10_000  # pieces that a task packs together
 NEIGHBOURS = 64  # sequences that an emptier one tries to give documents to
 PASSES = 5  # times that all sequences with room try, as long as some succeed
+SLICE_BYTES = 2 << 20  # text that is tokenised at once; every byte takes some 25 bytes of memory
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
