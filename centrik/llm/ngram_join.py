@@ -41,7 +41,8 @@ COUNTER_BITS = 18  # shingles are counted together by so many leading bits
 COUNTER_PARTS = 16  # tasks that add up the counters
 BUCKET = 1500  # sets that one task compares with each other
 LEVELS = 4  # splits of a large bucket before it is compared in blocks
-MAP_BITS = 1024  # length of the bit maps that rule out unlike sets
+MAP_BITS = 1024  # least length of the bit maps that rule out unlike sets
+MOST_MAP_BITS = 1 << 17  # 16 kB, for texts of 130 thousand shingles
 SLICE_BYTES = 2 << 20  # text that is hashed at once
 
 
@@ -126,29 +127,58 @@ def rarer_half(sets: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tupl
     return (ordered[rare] & np.uint64(0xFFFFFFFF)).astype(np.uint32), np.append(0, np.cumsum(half)), half - (1 - SIMILARITY) * sizes
 
 
-def parity_maps(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def parity_maps(sets: np.ndarray, offsets: np.ndarray, bits: int = MAP_BITS) -> np.ndarray:
     """A bit map for each set: whether an odd number of its shingles falls on each
     bit. Two maps never differ in more bits than their sets do in shingles."""
     n = len(offsets) - 1
-    at = np.repeat(np.arange(n) * MAP_BITS, np.diff(offsets)) + (sets & np.uint32(MAP_BITS - 1))
-    odd = np.bincount(at, minlength=n * MAP_BITS) & 1
-    return np.packbits(odd.astype(bool).reshape(n, MAP_BITS), axis=1)
+    at = np.repeat(np.arange(n) * bits, np.diff(offsets)) + (sets & np.uint32(bits - 1))
+    odd = np.bincount(at, minlength=n * bits) & 1
+    return np.packbits(odd.astype(bool).reshape(n, bits), axis=1)
 
 
-def _binary_rows(rows: np.ndarray) -> pa.Array:
-    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows))])
-
-
-def maybe_similar(sizes: np.ndarray, maps: np.ndarray) -> np.ndarray:
-    """Whether each set may be similar to another one, by their sizes and maps."""
+def sized_maps(sets: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """A bit map for each set with a bit or more for each of its shingles, as a
+    short one tells little of a long set. Lengths are powers of two."""
+    sizes = np.diff(offsets)
+    bits = np.clip(1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64), MAP_BITS, MOST_MAP_BITS)
+    maps = [b""] * len(sizes)
+    for length in np.unique(bits).tolist():
+        at = np.flatnonzero(bits == length)
+        rows = parity_maps(sets[ragged_take(offsets[:-1], sizes, at)], np.append(0, np.cumsum(sizes[at])), length)
+        for i, row in zip(at.tolist(), rows):
+            maps[i] = row.tobytes()
+    return maps
+
+
+def maybe_similar(sizes: np.ndarray, maps: np.ndarray, first: int | None = None) -> np.ndarray:
+    """Whether each set may be similar to another one, by their sizes and maps.
+    With `first`, one of the two must be among so many first sets."""
     words, found = maps.view(np.uint64), np.zeros(len(sizes), dtype=bool)
-    for a in range(0, len(sizes), 64):
-        differ = np.bitwise_count(words[a : a + 64, None] ^ words).sum(axis=2, dtype=np.int64)
-        close = differ <= (sizes[a : a + 64, None] + sizes) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9
-        own = np.arange(len(close))
+    first = len(sizes) if first is None else first
+    step = min(64, max(1, (1 << 21) // max(1, words.size)))
+    for a in range(0, first, step):
+        b = min(a + step, first)
+        differ = np.bitwise_count(words[a:b, None] ^ words).sum(axis=2, dtype=np.int64)
+        close = differ <= (sizes[a:b, None] + sizes) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9
+        own = np.arange(b - a)
         close[own, a + own] = False
-        found[a : a + 64] = close.any(axis=1)
+        found[a:b] |= close.any(axis=1)
+        found |= close.any(axis=0)
+    return found
+
+
+def maybe_similar_sized(sizes: np.ndarray, maps: list[bytes]) -> np.ndarray:
+    """`maybe_similar` for `sized_maps`. Of two similar sets, one map is at most
+    twice as long as the other; its halves are then laid over each other."""
+    lengths, found = np.array([len(m) for m in maps]), np.zeros(len(sizes), dtype=bool)
+    for length in set(lengths.tolist()):
+        own, longer = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+        rows = np.frombuffer(b"".join([maps[i] for i in own]), dtype=np.uint8).reshape(-1, length)
+        if len(longer):
+            halves = np.frombuffer(b"".join([maps[i] for i in longer]), dtype=np.uint8).reshape(-1, 2, length)
+            rows = np.concatenate([rows, halves[:, 0] ^ halves[:, 1]])
+        both = np.append(own, longer)
+        found[both] |= maybe_similar(sizes[both], rows, len(own))
     return found
 
 
@@ -222,8 +252,7 @@ def _maybe_similar_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         held.clear()
 
     for bucket in _groups(batches):
-        maps = np.frombuffer(b"".join(bucket.column(3).to_pylist()), dtype=np.uint8).reshape(bucket.num_rows, -1)
-        found = maybe_similar(bucket.column(2).to_numpy().astype(np.int64), maps)
+        found = maybe_similar_sized(bucket.column(2).to_numpy().astype(np.int64), bucket.column(3).to_pylist())
         if found.any():
             held.append(bucket.select([0, 1]).filter(pa.array(found)))
         if len(held) == 5000:
@@ -280,6 +309,12 @@ def _in_blocks(members: DataFrame, bucket: str, most: int) -> DataFrame:
     return pairs.select(met.alias("bucket"), "item", F.when(F.col("block") != F.col("other"), F.col("block")).otherwise(-1).alias("block"))
 
 
+def _once(buckets: DataFrame, bucket: str) -> DataFrame:
+    """One of all buckets with the same items, from (bucket, n, members); runs
+    often find the same ones again."""
+    return buckets.groupBy("n", "members").agg(F.min(bucket).alias(bucket)).select(bucket)
+
+
 def _with_shingles(spark: SparkSession, buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """Joins shingles and brings each bucket's rows together in order."""
     extra = [c for c in buckets.columns if c not in ("bucket", "item")]
@@ -385,18 +420,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 order = np.argsort(which, kind="stable")
                 ends = np.searchsorted(which[order], np.arange(b - a + 1)).astype(np.int32)
                 paths = pa.ListArray.from_arrays(pa.array(ends), pa.array(step[order].view(np.int64)))
-                columns = [pa.array(np.diff(whole[1]).astype(np.int32)), _binary_rows(parity_maps(*whole)), paths]
+                columns = [pa.array(np.diff(whole[1]).astype(np.int32)), pa.array(sized_maps(*whole), pa.binary()), paths]
                 yield pa.RecordBatch.from_arrays([*[batch.column(i).slice(a, b - a) for i in range(3)], *columns], names=[*key, "size", "map", "paths"])
 
     begun = worded.select(*key, "shingles").mapInArrow(first_chosen, "id long, set1 long, set2 long, size int, map binary, paths array<long>")
     firsts = _saved(begun.join(items, key).dropDuplicates(key).select(F.col("id").alias("item"), "size", "map", "paths"), f"{path}/firsts")
     paths = _saved(firsts.select(F.explode("paths").alias("path"), "item"), f"{path}/paths-0")
+    members_met = F.count("*").alias("n"), F.bit_xor(F.xxhash64("item")).alias("members")
     compared, sets = None, None
     for level in range(LEVELS + 1):
-        met = F.xxhash64("item").cast("decimal(38,0)")
-        buckets = _saved(paths.groupBy("path").agg(F.count("*").alias("n"), F.sum(met).alias("members")).where("n > 1"), f"{path}/buckets-{level}")
-        # Runs often find the same bucket again; one of each is enough.
-        once = buckets.where(F.col("n") <= BUCKET).groupBy("n", "members").agg(F.min("path").alias("path")).select("path")
+        buckets = _saved(paths.groupBy("path").agg(*members_met).where("n > 1"), f"{path}/buckets-{level}")
+        once = _once(buckets.where(F.col("n") <= BUCKET), "path")
         mapped = paths.join(once, "path").select(F.col("path").alias("bucket"), "item").join(firsts.select("item", "size", "map"), "item")
         together = mapped.select("bucket", "item", "size", "map").repartition("bucket").sortWithinPartitions("bucket", "item")
         small = _saved(together.mapInArrow(_maybe_similar_items, "bucket long, item long"), f"{path}/small-{level}")
@@ -413,6 +447,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         paths = _saved(nexts.select(F.explode("paths").alias("path"), "item"), f"{path}/paths-{level + 1}")
     else:
         compared = compared.union(_in_blocks(large, "path", BUCKET).select("bucket", "item"))
+    # Without the items that their maps ruled out, more buckets are the same.
+    compared = compared.join(_once(compared.groupBy("bucket").agg(*members_met), "bucket"), "bucket")
     found = _with_shingles(spark, compared, sets).mapInArrow(_bucket_links, "a long, b long")
     groups = _saved(connect(found, f"{path}/stars"), f"{path}/groups")
     tops = groups.select(F.col("top").alias("item"), "top").distinct()

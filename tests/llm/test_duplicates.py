@@ -149,6 +149,18 @@ def test_bit_maps_never_rule_out_similar_sets():
         assert found[:2].all() and (found[2] == (size == 9000))  # maps tell little of very long sets
 
 
+def test_bit_maps_grow_with_their_sets():
+    """Long unlike sets are ruled out, and similar ones whose maps differ in length are not."""
+    rng = np.random.default_rng(7)
+    for size in (9, 1100, 4500, 9000):
+        base = np.unique(rng.integers(0, 1 << 32, size, dtype=np.uint32))
+        sets = [base, base[len(base) // 6 :], *(np.unique(rng.integers(0, 1 << 32, size, dtype=np.uint32)) for _ in range(3))]
+        sizes = np.array([len(x) for x in sets])
+        maps = ngram_join.sized_maps(np.concatenate(sets), np.append(0, np.cumsum(sizes)))
+        assert (len(maps[0]) > len(maps[1])) == (size > 9)
+        assert ngram_join.maybe_similar_sized(sizes, maps).tolist() == [True, True, False, False, False]
+
+
 def test_snapshots_collapse(spark):
     """Made-up chats: 1 and 2 are snapshots of 3, 5 repeats 4."""
     turns = [(0, "user", "hi"), (1, "assistant", "hello <|im_end|>"), (2, "user", None), (3, "assistant", "bye")]
