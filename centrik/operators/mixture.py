@@ -2,7 +2,8 @@
 
 A round is one pass: every task turns its points into each component's summed
 memberships, coordinates and products of coordinates, and only these few numbers
-are added up and brought back.
+are added up and brought back. Points are packed into blocks once, so that a round
+does not convert them row by row again.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ class Mixture:
         out = np.empty((len(x), len(self.weight)))
         for i, (weight, mean, covariance) in enumerate(zip(self.weight, self.mean, self.covariance)):
             root = np.linalg.cholesky(covariance)
-            scaled = np.linalg.solve(root, (x - mean).T)
+            scaled = np.linalg.inv(root) @ (x - mean).T
             out[:, i] = np.log(weight) - np.log(np.diag(root)).sum() - (x.shape[1] * np.log(2 * np.pi) + (scaled**2).sum(axis=0)) / 2
         return out
 
@@ -49,22 +50,39 @@ class Mixture:
         return np.exp(logs - whole), whole[:, 0]
 
 
-def _sums(points: DataFrame, share: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], centre: np.ndarray) -> np.ndarray:
+def point_blocks(points: DataFrame) -> DataFrame:
+    """`features` and `weight` of many points in each row, as the bytes of doubles."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x, count = features_matrix(batch.column(0)), batch.column(1).to_numpy()
+                rows = [pa.array([values.astype(np.float64).tobytes()], pa.binary()) for values in (x, count)]
+                yield pa.RecordBatch.from_arrays(rows, names=["features", "weight"])
+
+    return points.select("features", "weight").mapInArrow(pack, "features binary, weight binary")
+
+
+def _sums(blocks: DataFrame, share: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], centre: np.ndarray) -> np.ndarray:
     """Weighted sums over all points, in one row: the log densities, then for each
     component its memberships, coordinates and their products, about `centre`."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            x, count = features_matrix(batch.column(0)), batch.column(1).to_numpy()
-            member, log = share(x)
-            member, x = member * count[:, None], x - centre
-            parts = [member.sum(axis=0)[:, None], member.T @ x, np.einsum("nk,ni,nj->kij", member, x, x).reshape(member.shape[1], -1)]
-            values = np.append(log @ count, np.concatenate(parts, axis=1).reshape(-1))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values)], names=["place", "value"])
-
-    rows = points.select("features", "weight").mapInArrow(partial, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).collect()
+            for features, weight in zip(batch.column(0), batch.column(1)):
+                count = np.frombuffer(weight.as_buffer())
+                x = np.frombuffer(features.as_buffer()).reshape(len(count), -1)
+                member, log = share(x)
+                member, x = member.T * count, x - centre
+                products = (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
+                parts = [member.sum(axis=1)[:, None], member @ x, member @ products]
+                values = np.append(log @ count, np.concatenate(parts, axis=1).reshape(-1))
+                total = values if total is None else total + values
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], names=["place", "value"])
+
+    rows = blocks.mapInArrow(partial, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).collect()
     return np.array([r["value"] for r in sorted(rows)])
 
 
@@ -76,7 +94,7 @@ def fit_mixture(points: DataFrame, means: np.ndarray, rounds: int, ridge: float
     start with equal weights and the covariance of all points.
     """
     k, d = means.shape
-    cached = points.select("features", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = point_blocks(points).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centre = np.zeros(d)
         for _ in range(2):  # the second time about the mean, which loses no digits

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from centrik.operators.mixture import point_blocks
 from centrik.plans import classifier, players, specimen_mixture, specimens
 from centrik.plans.repairs import repaired_points
 from centrik.sources.centroids import load_centroid_set
@@ -76,3 +77,13 @@ def test_mixture_equals_plain_rounds(spark, request, which):
     assert np.allclose([r["weight"] for r in rows], weight) and np.allclose([r["mean"] for r in rows], mean)
     assert np.allclose([r["covariance"] for r in rows], covariance.reshape(3, 16))
     assert rows[0]["log_likelihood"] == pytest.approx(np.log(density().sum(axis=1)).mean())
+
+
+def test_mixture_points_are_packed(spark):
+    """Every round reads a few blocks of numbers, not a row for each point."""
+    points = spark.range(0, 5000, 1, 2).selectExpr("array(double(id), -double(id)) AS features", "id + 1 AS weight")
+    blocks = point_blocks(points).collect()
+    assert len(blocks) == 2
+    x = np.concatenate([np.frombuffer(r["features"]).reshape(-1, 2) for r in blocks])
+    weight = np.concatenate([np.frombuffer(r["weight"]) for r in blocks])
+    assert np.array_equal(x, np.outer(np.arange(5000), [1, -1])) and np.array_equal(weight, np.arange(5000) + 1)
