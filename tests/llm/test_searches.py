@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from centrik.llm import text_search, vector_search
@@ -34,6 +35,36 @@ def test_bm25_equals_brute_force(spark, monkeypatch):
     assert text_search.search_texts(docs, F.lit(False)).count() == 0
 
 
+def test_best_of_many_blocks():
+    rng = np.random.default_rng(10)
+    n = 64 * 30 + 5
+    present = rng.random((n, 40)) < rng.uniform(0.01, 0.3, 40)
+    present[:, 39] = np.arange(n) < 700  # neighbours, so that a search for it can leave blocks out
+    counts = present * rng.integers(1, 4, (n, 40))
+    term, doc = np.nonzero(present.T)
+    columns = {
+        "ids": rng.permutation(n).astype(np.int64),
+        "lengths": counts.sum(axis=1).astype(np.int32),
+        "terms": np.arange(40, dtype=np.uint64),
+        "sizes": present.sum(axis=0).astype(np.int32),
+        "docs": doc.astype(np.int32),
+        "counts": counts[doc, term].astype(np.int32),
+    }
+    shard = text_search.Shard({name: pa.scalar(x.tobytes(), pa.binary()) for name, x in columns.items()}, 10.0)
+    each = counts * 2.2 / (counts + (1.2 * (0.25 + 0.75 * columns["lengths"] / 10.0))[:, None])
+    for asked in ([[39]], [rng.permutation(40)[:12] for _ in range(70)] + [[]]):
+        query = np.repeat(np.arange(len(asked)), [len(terms) for terms in asked])
+        terms = np.concatenate(asked).astype(np.uint64)
+        found = list(shard.search(query, terms, 1.0 + terms / 7, len(asked), 10))
+        assert len(found) == len(asked)
+        for terms, (ids, scores) in zip(asked, found):
+            t = np.array(terms, dtype=int)
+            score = (each[:, t] @ (1.0 + t / 7)).round(9)
+            best = np.lexsort((columns["ids"], -score))[: min(10, (score > 0).sum())]
+            assert ids.tolist() == columns["ids"][best].tolist()
+            assert np.allclose(scores, score[best])
+
+
 def vectors(spark, x, more=()):
     rows = [(i, [float(v) for v in row]) for i, row in enumerate(x)]
     return spark.createDataFrame([*rows, *more], "vec_id long, embedding array<double>")
