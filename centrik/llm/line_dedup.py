@@ -31,7 +31,7 @@ from centrik.sources.tables import read_table
 WINDOW = 3
 LEAST_WORDS = 20  # words of a window that is not three whole lines
 REACH = 12  # places between words of which one at least is a cut
-SLICE_BYTES = 2 << 20  # text that is cut at once
+SLICE_BYTES = 1 << 20  # text that is cut at once
 PART_BITS = 8 * 4096  # of one of Spark's bitmaps
 MOST_COPIED = 4_000_000  # ranges that are copied to all tasks, 8 bytes each
 MOST_BITS = 1 << 30  # 128 MB, for 130 million repeated windows

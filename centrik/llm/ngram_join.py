@@ -43,7 +43,7 @@ BUCKET = 1500  # sets that one task compares with each other
 LEVELS = 4  # splits of a large bucket before it is compared in blocks
 MAP_BITS = 1024  # least length of the bit maps that rule out unlike sets
 MOST_MAP_BITS = 1 << 17  # 16 kB, for texts of 130 thousand shingles
-SLICE_BYTES = 2 << 20  # text that is hashed at once
+SLICE_BYTES = 1 << 20  # text that is hashed at once
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -32,7 +32,7 @@ END_ID = 0
 TASK_PIECES = 10_000  # pieces that a task packs together
 NEIGHBOURS = 64  # sequences that an emptier one tries to give documents to
 PASSES = 5  # times that all sequences with room try, as long as some succeed
-SLICE_BYTES = 2 << 20  # text that is tokenised at once; every byte takes some 25 bytes of memory
+SLICE_BYTES = 1 << 20  # text that is tokenised at once; every byte takes some 25 bytes of memory
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:

@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from centrik.llm import language, toxicity
+from centrik.llm import language, line_dedup, ngram_join, packing, toxicity
+from centrik.llm.batches import text_slices
 
 PARTS = {"aa": ["ka", "to", "mi", "ru", "ne"], "bb": ["sch", "ung", "ver", "ein", "keit"], "cc": ["eau", "ção", "ñi", "oux", "lle"]}
 
@@ -60,3 +61,11 @@ def test_labels_of_one_kind_give_a_constant(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     model = toxicity.learn_toxicity(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int"))
     assert {r["predicted"] for r in toxicity.score_toxicity(docs, model).collect()} == {0}
+
+
+def test_text_is_taken_a_megabyte_at_once():
+    texts = pa.array(["x" * 1000] * 5000)
+    for sizes in ([], [line_dedup.SLICE_BYTES], [ngram_join.SLICE_BYTES], [packing.SLICE_BYTES]):
+        slices = list(text_slices(texts, *sizes))
+        assert [a for a, _ in slices] == [0, *(b for _, b in slices[:-1])] and slices[-1][1] == len(texts)
+        assert max(b - a for a, b in slices) * 1000 <= 1 << 20
